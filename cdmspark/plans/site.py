@@ -17,8 +17,22 @@ from . import tables as T
 from . import vocabulary as V
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Tables that many later tables join (person, visits, stays, code maps) are materialized so
+    their ids are computed once and later plans stay shallow. The checkpoint goes to the
+    session's shared checkpoint folder, so it survives the loss of an executor.
+    """
+    return df.checkpoint(eager=True)
+
+
 class SiteTables:
-    """Lazily built standardized tables of one site and cohort."""
+    """Lazily built standardized tables of one site and cohort.
+
+    Dimension tables and code maps are materialized on first use; event tables stay lazy so a
+    caller can select, count or write them without an extra pass.
+    """
 
     def __init__(self, sources: Sources, profile: Profile = WAREHOUSE):
         self.src = sources
@@ -30,33 +44,34 @@ class SiteTables:
 
     @cached_property
     def care_site(self) -> DataFrame:
-        return T.build_care_site(self.src.departments, self.profile)
+        return materialize(T.build_care_site(self.src.departments, self.profile))
 
     @cached_property
     def provider(self) -> DataFrame:
-        return T.build_provider(self.src.staff, self.care_site)
+        return materialize(T.build_provider(self.src.staff, self.care_site))
 
     @cached_property
     def person(self) -> DataFrame:
-        return T.build_person(self.src.patients, self.src.diagnoses, self.profile)
+        return materialize(T.build_person(self.src.patients, self.src.diagnoses, self.profile))
 
     @cached_property
     def visit_occurrence(self) -> DataFrame:
-        return T.build_visit_occurrence(self.src.visits, self.person, self.care_site,
-                                        self.provider, self.profile)
+        return materialize(T.build_visit_occurrence(self.src.visits, self.person,
+                                                    self.care_site, self.provider, self.profile))
 
     @cached_property
     def visit_detail(self) -> DataFrame:
-        return T.build_visit_detail(self.src.icu_stays, self.visit_occurrence, self.person,
-                                    self.care_site, self.profile)
+        return materialize(T.build_visit_detail(self.src.icu_stays, self.visit_occurrence,
+                                                self.person, self.care_site, self.profile))
 
     @cached_property
     def local_kcd(self) -> DataFrame:
-        return V.build_local_kcd(self.src.diagnosis_codes, self.src.concepts, self.profile)
+        return materialize(V.build_local_kcd(self.src.diagnosis_codes, self.src.concepts,
+                                             self.profile))
 
     @cached_property
     def local_edi(self) -> DataFrame:
-        return V.build_local_edi(self.src.fee_codes, self.src.concepts)
+        return materialize(V.build_local_edi(self.src.fee_codes, self.src.concepts))
 
     @cached_property
     def condition_occurrence(self) -> DataFrame:
@@ -100,9 +115,10 @@ class SiteTables:
 
     @cached_property
     def observation_period(self) -> DataFrame:
-        return T.build_observation_period(self.visit_occurrence, self.condition_occurrence,
-                                          self.drug_exposure, self.measurement,
-                                          self.procedure_occurrence)
+        return T.build_observation_period(
+            self.visit_occurrence, materialize(self.condition_occurrence),
+            materialize(self.drug_exposure), materialize(self.measurement),
+            materialize(self.procedure_occurrence))
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
