@@ -21,8 +21,12 @@ def effective_code_join(events: DataFrame, mapping: DataFrame, *, event_code: st
     ``keep_unknown`` keeps it once with nulls / drops it; ``strict`` drops both; ``keep_all``
     keeps both once with nulls; ``ignore_dates`` keeps unknown codes and gives known codes one
     row per version whatever the date. Overlapping versions give one row each. Adds
-    ``map_valid_from`` and the ``payload`` columns. The mapping is a code master, small next to
-    the events; Spark broadcasts it when its size is under the broadcast threshold.
+    ``map_valid_from`` and the ``payload`` columns.
+
+    The mapping is a code master: small, and not growing with the events, so Spark broadcasts
+    it when its estimated size is under the broadcast threshold. Events with a null code can
+    match nothing; they bypass the join so that, should it shuffle, they do not pile into the
+    one partition that null keys hash to.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
@@ -30,21 +34,28 @@ def effective_code_join(events: DataFrame, mapping: DataFrame, *, event_code: st
                        F.col(valid_from).alias("map_valid_from"),
                        F.col(valid_to).alias("_m_to"),
                        *[F.col(p) for p in payload])
-    code = events[event_code]
-    date = event_date
-    if mode == "ignore_dates":
-        return events.join(m, code == m["_m_code"], "left").drop("_m_code", "_m_to")
-    cond = (code == m["_m_code"]) & (date >= m["map_valid_from"]) & (date <= m["_m_to"])
-    joined = events.join(m, cond, "left")
+    ev = events.withColumn("_m_at", event_date)
+    with_code = ev.where(F.col(event_code).isNotNull())
+    no_code = ev.where(F.col(event_code).isNull())
+    for c in ("_m_code", "map_valid_from", "_m_to", *payload):
+        no_code = no_code.withColumn(c, F.lit(None).cast(m.schema[c].dataType))
+    code = with_code[event_code]
+    at = with_code["_m_at"]
     if mode == "keep_all":
-        return joined.drop("_m_code", "_m_to")
-    matched = F.col("_m_code").isNotNull()
+        cond = (code == m["_m_code"]) & (at >= m["map_valid_from"]) & (at <= m["_m_to"])
+        joined = with_code.join(m, cond, "left")
+    else:
+        joined = with_code.join(m, code == m["_m_code"], "left")
+        covers = (F.col("_m_at") >= F.col("map_valid_from")) & (F.col("_m_at") <= F.col("_m_to"))
+        if mode == "keep_unknown":
+            joined = joined.where(F.col("_m_code").isNull() | covers)
+        elif mode == "strict":
+            joined = joined.where(covers)
     if mode == "strict":
-        return joined.where(matched).drop("_m_code", "_m_to")
-    known = mapping.select(F.col(map_code).alias("_k_code")).distinct()
-    joined = joined.join(known, joined[event_code] == known["_k_code"], "left")
-    return (joined.where(matched | F.col("_k_code").isNull())
-            .drop("_m_code", "_m_to", "_k_code"))
+        out = joined
+    else:
+        out = joined.unionByName(no_code.select(*joined.columns))
+    return out.drop("_m_code", "_m_to", "_m_at")
 
 
 def dot_free_vocabulary(concepts: DataFrame, vocabulary_id: str = "KCD7") -> DataFrame:

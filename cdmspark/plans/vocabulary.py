@@ -148,3 +148,70 @@ def attach_atc(mapping: DataFrame, drug_list: DataFrame, edi_col: str = "edi_cod
 __all__ = ["attach_atc", "build_local_edi", "build_local_kcd", "build_unit_synonyms", "drug_atc",
            "extend_atc_index", "mint_unit_concepts", "preferred_concept", "unit_mapping_rate",
            "unit_resolution", "unit_vocabulary", "validity"]
+
+
+def _preferred_lookup(concepts: DataFrame) -> DataFrame:
+    return preferred_concept(concepts).select(F.col("concept_code").alias("_pc_code"),
+                                              "concept_id", "vocabulary_id")
+
+
+def _with_concept(df: DataFrame, concepts: DataFrame, edi_col: str = "edi_code") -> DataFrame:
+    pref = _preferred_lookup(concepts)
+    out = df.join(pref, df[edi_col] == pref["_pc_code"], "left").drop("_pc_code")
+    return out.withColumn("concept_id", F.coalesce("concept_id", F.lit(0)).cast("long"))
+
+
+def build_drug_edi(drug_master: DataFrame, concepts: DataFrame,
+                   drug_list: DataFrame | None = None) -> DataFrame:
+    """Dated drug map from a drug master that already holds billing codes.
+
+    ``drug_master``: ``order_code``, ``edi_code``, ``valid_from``, ``valid_to`` (dates, null
+    open), ``order_name``. One row per code and start date, a mapped row winning, with the
+    preferred concept; ``drug_list`` adds ATC codes by the billing code's core digits.
+    """
+    m = drug_master.select("order_code", F.col("valid_from").alias("_f"),
+                           F.col("valid_to").alias("_t"), "edi_code", "order_name")
+    m = m.select("order_code", open_start("_f").alias("valid_from"),
+                 open_end("_t").alias("valid_to"), "edi_code", "order_name")
+    m = _with_concept(m, concepts)
+    rank = F.struct(F.col("concept_id") != 0, F.col("edi_code").isNotNull(), "edi_code",
+                    F.col("order_name"))
+    best = F.max_by(F.struct("valid_to", "edi_code", "concept_id", "vocabulary_id",
+                             "order_name"), rank)
+    out = (m.groupBy("order_code", "valid_from").agg(best.alias("_b"))
+           .select("order_code", "valid_from", "_b.*"))
+    return attach_atc(out, drug_list) if drug_list is not None else out
+
+
+def build_measurement_edi(tests: DataFrame, fees: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Dated map per test, specimen and hospital to billing code and concept.
+
+    ``tests``: ``hospital``, ``test_code``, ``specimen``, ``valid_from``, ``valid_to``;
+    ``fees``: ``order_code``, ``edi_code``, ``valid_from``, ``valid_to``. A test joins the fee
+    versions of its code; the period is the fee's where it has one (fee dates win), else the
+    test's, else open. Tests without a fee row keep a null billing code and concept 0.
+    """
+    f = fees.select(F.col("order_code").alias("_fc"), "edi_code",
+                    F.col("valid_from").alias("_ff"), F.col("valid_to").alias("_ft"))
+    j = tests.join(f, tests["test_code"] == f["_fc"], "left")
+    out = j.select("hospital", "test_code", "specimen",
+                   open_start(F.coalesce("_ff", "valid_from")).alias("valid_from"),
+                   open_end(F.coalesce("_ft", "valid_to")).alias("valid_to"), "edi_code")
+    return _with_concept(out.distinct(), concepts)
+
+
+def build_procedure_edi(orders: DataFrame, fees: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Dated procedure map where the order version starts inside the fee period.
+
+    ``orders``: ``order_code``, ``valid_from``, ``valid_to``, ``order_name``; ``fees`` as in
+    :func:`build_measurement_edi`. The order version's own dates win; exact repeats drop.
+    """
+    o = orders.select("order_code", open_start("valid_from").alias("valid_from"),
+                      open_end("valid_to").alias("valid_to"), "order_name")
+    f = fees.select(F.col("order_code").alias("_fc"), "edi_code",
+                    open_start("valid_from").alias("_ff"), open_end("valid_to").alias("_ft"))
+    cond = ((o["order_code"] == f["_fc"]) & (o["valid_from"] >= f["_ff"])
+            & (o["valid_from"] <= f["_ft"]))
+    j = o.join(f, cond, "inner").select("order_code", "valid_from", "valid_to", "edi_code",
+                                        "order_name")
+    return _with_concept(j.distinct(), concepts)
