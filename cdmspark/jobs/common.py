@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.conf.get("spark.master", "").startswith("local"):
+        # A single-machine session has no cluster folder; a private temporary one serves.
+        d = tempfile.mkdtemp(prefix="cdmspark-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder to "
                            "write tables and checkpoints to")

@@ -24,6 +24,9 @@ def materialize(df: DataFrame) -> DataFrame:
     their ids are computed once and later plans stay shallow. The checkpoint goes to the
     session's shared checkpoint folder, so it survives the loss of an executor.
     """
+    from ..jobs.common import shared_dir
+
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
