@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions import parse_compact_time
 from ..plans import tables as T
+from ..plans.site import CONVERTED_TABLES
 from ..profiles import WAREHOUSE
 from ..sources.sinks import read_partition, write_partition
-from .common import output_dir, site, sources
+from . import sqltext as q
+from .common import output_dir, site, sources, table_exists
 
 COHORT = WAREHOUSE.cohort_prefix
 
@@ -158,3 +160,109 @@ def cohort_visit_listing(spark: SparkSession, root: str, prefix: str = COHORT) -
             .select("person_source_value", "visit_start_datetime", "visit_end_datetime",
                     F.col("visit_source_value").alias("visit_class"), "department_code",
                     "department_name", "previous_visit_start"))
+
+
+def _progress(spark: SparkSession, path: str, profile) -> tuple[int, dict[str, int]]:
+    """The run generation to continue and the tables it already finished.
+
+    Progress rows ``(generation, table_name, rows)`` are appended as tables finish; a
+    generation that reached ``_complete`` is over, so the next run starts a new one.
+    """
+    if not table_exists(spark, path):
+        return 1, {}
+    p = read_partition(spark, path, profile.site, profile.cohort)
+    rows = p.collect()  # one row per finished table: bounded by the number of tables
+    if not rows:
+        return 1, {}
+    gen = max(r["generation"] for r in rows)
+    mine = {r["table_name"]: r["rows"] for r in rows if r["generation"] == gen}
+    if "_complete" in mine:
+        return gen + 1, {}
+    return gen, mine
+
+
+def _mark(spark: SparkSession, path: str, profile, generation: int, table: str,
+          rows: int) -> None:
+    mark = spark.createDataFrame([(generation, table, rows)],
+                                 "generation int, table_name string, rows bigint")
+    (mark.withColumn("site", F.lit(profile.site)).withColumn("cohort", F.lit(profile.cohort))
+     .write.mode("append").partitionBy("site", "cohort").parquet(path))
+
+
+def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFrame:
+    """Run the whole conversion for one site and cohort, writing every table.
+
+    Tables are written in dependency order under their ``site``/``cohort`` partition; each later
+    table is built from the written form of the ones before it, which keeps plans shallow and
+    lets a stopped run resume: finished tables are read back, unfinished ones rebuilt. A run
+    after a complete one rebuilds everything, replacing only this site's and cohort's
+    partitions. The drug conversion's row-count funnel is written beside the tables.
+    """
+    st = site(spark, root, cohort)
+    prof = st.profile
+    base = output_dir(spark, "standardized")
+    progress = f"{base}/_progress"
+    generation, done = _progress(spark, progress, prof)
+    counts: dict[str, int] = {}
+    for name in CONVERTED_TABLES:
+        path = f"{base}/{name}"
+        if name not in done:
+            df = st.table(name) if name != "observation_period" else T.build_observation_period(
+                st.visit_occurrence, st.condition_occurrence, st.drug_exposure, st.measurement,
+                st.procedure_occurrence)
+            write_partition(df, path, prof.site, prof.cohort)
+            if name == "drug_exposure":
+                steps = T.drug_exposure_steps(st.src.order_feed, st.person, st.local_edi, prof)
+                funnel = spark.createDataFrame(
+                    [(name, i + 1, step, d.count()) for i, (step, d) in enumerate(steps)],
+                    "table_name string, step_no int, step string, rows bigint")
+                write_partition(funnel, f"{base}/_funnel", prof.site, prof.cohort)
+        written = read_partition(spark, path, prof.site, prof.cohort)
+        st.__dict__[name] = written
+        counts[name] = done[name] if name in done else written.count()
+        if name not in done:
+            _mark(spark, progress, prof, generation, name, counts[name])
+    _mark(spark, progress, prof, generation, "_complete", 0)
+    return spark.createDataFrame([(n, counts[n]) for n in CONVERTED_TABLES],
+                                 "table_name string, rows bigint")
+
+
+_COHORT_SQL = f"""cohort AS (SELECT * FROM patients WHERE PATNO IN (
+    SELECT PATNO FROM diagnoses WHERE starts_with(DIAGCODE, '{COHORT}') AND DIAGFG = 'M'
+      AND RULEOUTYN IS NOT NULL AND RULEOUTYN <> 'Y'))"""
+
+_D = "substr(RESNO2, 1, 1)"
+_CENT = (f"(CASE WHEN {_D} IN ('9','0') THEN 1800 WHEN {_D} IN ('1','2','5','6') THEN 1900 "
+         f"WHEN {_D} IN ('3','4','7','8') THEN 2000 END)")
+_OKR = f"(regexp_matches(RESNO1, '^[0-9]{{6}}$') AND {_CENT} IS NOT NULL)"
+
+BUILD_PERSON_SQL = f"""
+WITH {_COHORT_SQL},
+p AS (SELECT *, CASE WHEN {_OKR} THEN {_CENT} + CAST(substr(RESNO1, 1, 2) AS INT) END AS y,
+             CASE WHEN {_OKR} THEN CAST(substr(RESNO1, 3, 2) AS INT) END AS m,
+             CASE WHEN {_OKR} THEN CAST(substr(RESNO1, 5, 2) AS INT) END AS d FROM cohort)
+SELECT row_number() OVER (ORDER BY PATNO) AS person_id, PATNO AS person_source_value,
+  CASE WHEN SEX IN ('M', '남') THEN 8507 WHEN SEX IN ('F', '여') THEN 8532 ELSE 0 END
+    AS gender_concept_id,
+  y AS year_of_birth, m AS month_of_birth, d AS day_of_birth,
+  try_strptime(printf('%04d%02d%02d', y, m, d), '%Y%m%d') AS birth_datetime,
+  CAST({q.day('DIEDATE')} AS TIMESTAMP) AS death_datetime,
+  CASE WHEN {_D} IN ('5','6','7','8') THEN 8552 WHEN {_D} IN ('0','1','2','3','4','9') THEN 38003585
+       ELSE 0 END AS race_concept_id,
+  SEX AS gender_source_value, ABOTYP AS blood_type_abo, RHTYP AS blood_type_rh
+FROM p"""
+
+COHORT_VISIT_LISTING_SQL = f"""
+WITH {_COHORT_SQL},
+v AS (SELECT *, {q.ts('MEDTIME')} AS s FROM (SELECT DISTINCT * FROM visits)
+      WHERE {q.ts('MEDTIME')} IS NOT NULL AND {q.ts('MEDTIME')} <= TIMESTAMP '2023-12-31 00:00:00'
+        AND PATNO IN (SELECT PATNO FROM cohort)),
+o AS (SELECT *, lag(s) OVER (PARTITION BY PATNO ORDER BY s, PATFG NULLS FIRST,
+             MEDDEPT NULLS FIRST, MEDTIME, DSCHTIME NULLS FIRST, MEDDR NULLS FIRST,
+             ADMPATH NULLS FIRST, DSCHRSLT NULLS FIRST) AS prev FROM v)
+SELECT o.PATNO AS person_source_value, o.s AS visit_start_datetime,
+  CASE WHEN o.PATFG = 'O' THEN o.s
+       WHEN year({q.ts('o.DSCHTIME')}) < 2999 THEN {q.ts('o.DSCHTIME')} END AS visit_end_datetime,
+  o.PATFG AS visit_class, o.MEDDEPT AS department_code, d.DEPTLNM AS department_name,
+  o.prev AS previous_visit_start
+FROM o LEFT JOIN departments d ON o.MEDDEPT = d.DEPTCODE"""

@@ -90,3 +90,17 @@ def row_count_funnel(spark: SparkSession, root: str) -> DataFrame:
     steps = T.drug_exposure_steps(st.src.order_feed, st.person, st.local_edi, st.profile)
     rows = [(i + 1, name, df.count()) for i, (name, df) in enumerate(steps)]
     return spark.createDataFrame(rows, "step_no int, step string, rows bigint")
+
+
+def approx_distinct_patients(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Exact rows and approximate distinct patients per exam code and month.
+
+    The distinct count is a HyperLogLog++ sketch per group, merged across partitions, so a code
+    holding a large share of the rows needs no per-group set of patients.
+    """
+    e = sources(spark, root).exam_results
+    m = e.select("EXAMCODE", "PATNO", month_of(parse_compact_time("ORDDATE")).alias("month"))
+    return (m.where(F.col("EXAMCODE").isNotNull() & F.col("month").isNotNull())
+            .groupBy(F.col("EXAMCODE").alias("examcode"), "month")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.approx_count_distinct("PATNO", rsd).alias("patients")))

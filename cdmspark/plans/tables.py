@@ -417,29 +417,54 @@ def other_exam_results(exam_results: DataFrame) -> DataFrame:
     return exam_results.where(code.isNull() | ~F.substring(code, 1, 1).isin("L", "P"))
 
 
-def lab_measurement_rows(exam_results: DataFrame, person: DataFrame, local_edi: DataFrame,
-                         profile: Profile = WAREHOUSE) -> DataFrame:
-    """Cohort lab rows mapped by order date, one per business key (greatest concept, latest
-    report, smallest result text)."""
+def lab_candidates(exam_results: DataFrame, person: DataFrame, local_edi: DataFrame,
+                   profile: Profile = WAREHOUSE) -> DataFrame:
+    """Cohort lab rows mapped by order date, before one row is kept per business key."""
     e = _cohort_events(lab_results(exam_results, profile), person, profile)
     e = e.withColumn("_order_day", parse_compact_date("ORDDATE"))
     e = effective_code_join(e, local_edi, event_code="ORDCODE", event_date=F.col("_order_day"),
                             mode=profile.code_mode)
-    e = (e.withColumn("measurement_concept_id", F.coalesce("concept_id", F.lit(0)).cast("long"))
-         .drop("concept_id")
-         .withColumn("_report", parse_compact_time("REPTDT")))
-    return first_per_key(e, list(BUSINESS_KEY),
+    return (e.withColumn("measurement_concept_id", F.coalesce("concept_id", F.lit(0)).cast("long"))
+            .drop("concept_id")
+            .withColumn("_report", parse_compact_time("REPTDT")))
+
+
+def pick_lab_rows(candidates: DataFrame) -> DataFrame:
+    """One lab row per business key: greatest concept, latest report, smallest result text.
+
+    The choice is a minimum over a total order, so picking within parts and then among the
+    parts' picks gives the same row as picking over the whole: streams use this to merge.
+    """
+    return first_per_key(candidates, list(BUSINESS_KEY),
                          [*desc_number("measurement_concept_id"), *desc_time("_report"),
                           *asc("RSLTNUM")])
 
 
+def lab_measurement_rows(exam_results: DataFrame, person: DataFrame, local_edi: DataFrame,
+                         profile: Profile = WAREHOUSE) -> DataFrame:
+    """Cohort lab rows mapped by order date, one per business key."""
+    return pick_lab_rows(lab_candidates(exam_results, person, local_edi, profile))
+
+
+def lab_values(e: DataFrame) -> dict[str, Column]:
+    """The measured values of a chosen lab row."""
+    return {
+        "measurement_datetime": F.coalesce(parse_compact_time("EXECTIME"), midnight("_order_day")),
+        "operator_concept_id": operator_concept("RSLTNUM", strip=True),
+        "value_as_number": to_number("RSLTNUM"),
+        "value_as_concept_id": value_concept("RSLTNUM"),
+        "range_low": to_number("NORLOW"),
+        "range_high": to_number("NORHIGH"),
+    }
+
+
 def build_measurement_lab(exam_results: DataFrame, person: DataFrame,
                           visit_occurrence: DataFrame, visit_detail: DataFrame,
                           local_edi: DataFrame, concepts: DataFrame,
                           profile: Profile = WAREHOUSE) -> DataFrame:
     """Lab results with number, range, unit, comparator and qualitative value."""
     e = lab_measurement_rows(exam_results, person, local_edi, profile)
-    e = e.withColumn("_when", F.coalesce(parse_compact_time("EXECTIME"), midnight("_order_day")))
+    e = e.withColumn("_when", lab_values(e)["measurement_datetime"])
     e = resolve_unit(e, "RSLTUNIT", concepts)
     e = link_visit(e, visit_occurrence, start="_visit_start")
     e = _lab_stay(e, visit_detail)
