@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.lineage import shared_dir
 from ..plans.site import SiteTables
 from ..profiles import WAREHOUSE, Profile
 from ..sources.tables import Sources
@@ -25,22 +25,6 @@ def site(spark: SparkSession, root: str, cohort: str | None = None,
     return SiteTables.at(spark, root, profile)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir``), where jobs write their tables."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d and spark.conf.get("spark.master", "").startswith("local"):
-        # A single-machine session has no cluster folder; a private temporary one serves.
-        d = tempfile.mkdtemp(prefix="cdmspark-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder to "
-                           "write tables and checkpoints to")
-    return d.rstrip("/")
-
-
 def output_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """Folder for the tables of ``job`` under the shared folder.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parse_compact_time, to_number
 from ..plans import quality as Q
-from ..plans.site import materialize
+from ..operators.lineage import materialize
 from . import sqltext as q
 from .common import output_dir, site, sources, table_exists
 

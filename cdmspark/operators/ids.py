@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .lineage import materialize
+
 _PART = "_id_part"
 _POS = "_id_pos"
 _OFF = "_id_offset"
@@ -30,10 +32,12 @@ def assign_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
     """Add ``id_col`` = 1..n following ``order`` (ascending, nulls first unless stated)."""
     n = _partitions(df, num_partitions)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (ordered
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PART).cast("long"), 33)))
+    # The numbered rows feed both the per-range counts and the final join; they are
+    # materialized so both branches see one partitioning (range bounds come from sampling).
+    tagged = materialize(ordered
+                         .withColumn(_PART, F.spark_partition_id())
+                         .withColumn(_POS, F.monotonically_increasing_id()
+                                     - F.shiftleft(F.col(_PART).cast("long"), 33)))
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_id_n"))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(_PART, (F.sum("_id_n").over(running) - F.col("_id_n")).alias(_OFF))

@@ -48,3 +48,19 @@ def link_on_natural_key(events: DataFrame, visit_keys: DataFrame,
 
 def same_day_key(ts: Column) -> Column:
     return F.to_date(ts)
+
+
+def effective_care_site_join(events: DataFrame, care_sites: DataFrame, *, department: str,
+                             at: Column, payload=("care_site_id", "care_site_name")
+                             ) -> DataFrame:
+    """Attach the department version valid at each row's registration time.
+
+    ``care_sites`` holds one row per department code and validity period (``department_code``,
+    ``valid_from``, ``valid_to``). As for code maps, an unknown department keeps its row with
+    nulls, and a known one with no version covering the time is dropped.
+    """
+    from .mapping import effective_code_join
+
+    return effective_code_join(events, care_sites, event_code=department, event_date=at,
+                               map_code="department_code", payload=tuple(payload),
+                               mode="keep_unknown")

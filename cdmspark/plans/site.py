@@ -11,25 +11,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.lineage import materialize
 from ..profiles import WAREHOUSE, Profile
 from ..sources.tables import Sources
 from . import tables as T
 from . import vocabulary as V
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    Tables that many later tables join (person, visits, stays, code maps) are materialized so
-    their ids are computed once and later plans stay shallow. The checkpoint goes to the
-    session's shared checkpoint folder, so it survives the loss of an executor.
-    """
-    from ..jobs.common import shared_dir
-
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class SiteTables:
     """Lazily built standardized tables of one site and cohort.
 

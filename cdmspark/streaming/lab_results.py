@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions import month_of, parse_compact_time
 from ..jobs.common import output_dir, site, table_exists
 from ..plans import tables as T
-from ..plans.site import materialize
+from ..operators.lineage import materialize
 from ..sources.tables import source_schema
 
 BUCKETS = 64
