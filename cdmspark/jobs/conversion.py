@@ -266,3 +266,30 @@ SELECT o.PATNO AS person_source_value, o.s AS visit_start_datetime,
   o.PATFG AS visit_class, o.MEDDEPT AS department_code, d.DEPTLNM AS department_name,
   o.prev AS previous_visit_start
 FROM o LEFT JOIN departments d ON o.MEDDEPT = d.DEPTCODE"""
+
+DIAGNOSIS_COHORT_SQL = f"""
+WITH q AS (SELECT PATNO, count(*) AS n, min({q.ts('MEDTIME')}) AS t FROM diagnoses
+           WHERE starts_with(DIAGCODE, '{COHORT}') AND DIAGFG = 'M' AND RULEOUTYN IS NOT NULL
+             AND RULEOUTYN <> 'Y' GROUP BY PATNO)
+SELECT p.PATNO AS patno, q.n AS qualifying_rows, q.t AS first_diagnosis_time
+FROM patients p JOIN q ON p.PATNO = q.PATNO"""
+
+_CARE_SITES = """cs AS (SELECT row_number() OVER (ORDER BY DEPTCODE) AS care_site_id, * FROM departments)"""
+
+BUILD_CARE_SITE_SQL = f"""
+WITH {_CARE_SITES}
+SELECT care_site_id, DEPTLNM AS care_site_name, 0 AS place_of_service_concept_id,
+       CAST(NULL AS BIGINT) AS location_id, DEPTCODE AS care_site_source_value,
+       SUBDEPT AS place_of_service_source_value
+FROM cs"""
+
+BUILD_PROVIDER_SQL = f"""
+WITH {_CARE_SITES}
+SELECT row_number() OVER (ORDER BY s.USERID) AS provider_id, s.USERNAME AS provider_name,
+  CASE WHEN s.JIKJONG IN ('500', '912', '916') THEN 32581
+       WHEN s.JIKJONG IN ('010', '020', '100', '110', '120', '121', '122', '130', '133', '140',
+                          '150', '160', '170', '180', '200') THEN 32577 ELSE 0 END
+    AS specialty_concept_id,
+  cs.care_site_id, 0 AS gender_concept_id, s.USERID AS provider_source_value,
+  s.JIKJONG AS specialty_source_value, s.JIKJONGNM AS specialty_source_value_name
+FROM staff s LEFT JOIN cs ON s.DEPTCODE = cs.DEPTCODE"""

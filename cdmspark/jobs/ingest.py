@@ -30,3 +30,10 @@ def split_order_feed(spark: SparkSession, root: str) -> DataFrame:
                           f"{output_dir(spark, 'ingest')}/order_split")
     return spark.createDataFrame([(p, int(counts[p])) for p in ("drug", "exam", "other")],
                                  "part string, rows bigint")
+
+
+SPLIT_ORDER_FEED_SQL = """
+WITH p(part) AS (VALUES ('drug'), ('exam'), ('other')),
+c AS (SELECT CASE WHEN ORDTABFG = 'MED' THEN 'drug' WHEN ORDTABFG = 'EXM' THEN 'exam'
+                  ELSE 'other' END AS part, count(*) AS n FROM order_feed GROUP BY 1)
+SELECT p.part, coalesce(c.n, 0) AS rows FROM p LEFT JOIN c USING (part)"""

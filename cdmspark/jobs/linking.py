@@ -273,3 +273,15 @@ SELECT f.*, g.group_size FROM fee_codes f JOIN
   (SELECT SUGACODE, FROMDATE, count(*) AS group_size FROM fee_codes GROUP BY ALL
    HAVING count(*) > 1) g
   ON f.SUGACODE IS NOT DISTINCT FROM g.SUGACODE AND f.FROMDATE IS NOT DISTINCT FROM g.FROMDATE"""
+
+
+PRECEDING_VISIT_SQL = f"""
+WITH v AS (SELECT *, {q.ts('MEDTIME')} AS t FROM (SELECT DISTINCT * FROM visits)
+           WHERE {q.ts('MEDTIME')} IS NOT NULL),
+o AS (SELECT *, row_number() OVER w AS n, lag(t) OVER w AS ps, lag(PATFG) OVER w AS pf FROM v
+      WINDOW w AS (PARTITION BY PATNO ORDER BY t, PATFG NULLS FIRST, MEDDEPT NULLS FIRST,
+                   MEDTIME, DSCHTIME NULLS FIRST, MEDDR NULLS FIRST, ADMPATH NULLS FIRST,
+                   DSCHRSLT NULLS FIRST))
+SELECT PATNO AS patno, MEDTIME AS medtime, PATFG AS patfg, MEDDEPT AS meddept,
+       CAST(n AS INTEGER) AS visit_number, ps AS previous_start, pf AS previous_patfg
+FROM o"""

@@ -104,3 +104,18 @@ def approx_distinct_patients(spark: SparkSession, root: str, rsd: float = 0.01)
             .groupBy(F.col("EXAMCODE").alias("examcode"), "month")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("PATNO", rsd).alias("patients")))
+
+
+_BIRTH_YEAR = ("CASE WHEN regexp_matches(RESNO1, '^[0-9]{6}$') AND substr(RESNO2, 1, 1) IN "
+               "('0','1','2','3','4','5','6','7','8','9') THEN (CASE WHEN substr(RESNO2, 1, 1) "
+               "IN ('9','0') THEN 1800 WHEN substr(RESNO2, 1, 1) IN ('1','2','5','6') THEN 1900 "
+               "ELSE 2000 END) + CAST(substr(RESNO1, 1, 2) AS INT) END")
+
+VALUE_DISTRIBUTION_SQL = f"""
+WITH a AS (SELECT 'sex' AS attribute, SEX AS value FROM patients
+           UNION ALL SELECT 'birth_year', CAST({_BIRTH_YEAR} AS VARCHAR) FROM patients),
+c AS (SELECT attribute, value, count(*) AS n FROM a WHERE value IS NOT NULL GROUP BY ALL)
+SELECT attribute, value, n AS count,
+       CAST(round(CAST(n AS DECIMAL(18, 6)) * 100 / sum(n) OVER (PARTITION BY attribute), 2)
+            AS DOUBLE) AS percent
+FROM c"""
