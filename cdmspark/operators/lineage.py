@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage by writing it as a table in the shared folder.
 
-    Used for tables that many later tables join (person, visits, stays, code maps), so their
-    ids are computed once and later plans stay shallow, and wherever a result feeds two
-    branches of one plan that must see the very same rows. The checkpoint lives in the shared
-    folder, so it survives the loss of an executor.
+    Used for tables that many later tables join (visits, stays, code maps), so their ids are
+    computed once and later plans stay shallow, and wherever a result feeds two branches of one
+    plan that must see the very same rows. Writing Parquet is one job, where an eager RDD
+    checkpoint computes its input twice (once to count, once to write); the written table
+    lives in the shared folder, so it survives the loss of an executor.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/cdmspark/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

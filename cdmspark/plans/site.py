@@ -21,8 +21,10 @@ from . import vocabulary as V
 class SiteTables:
     """Lazily built standardized tables of one site and cohort.
 
-    Dimension tables and code maps are materialized on first use; event tables stay lazy so a
-    caller can select, count or write them without an extra pass.
+    Visits, stays and code maps are materialized on first use. Care sites, providers and
+    persons end with dense ids, whose numbered rows are already checkpointed, so their plans are
+    shallow without another one. Event tables stay lazy so a caller can select, count or write
+    them without an extra pass.
     """
 
     def __init__(self, sources: Sources, profile: Profile = WAREHOUSE):
@@ -35,15 +37,15 @@ class SiteTables:
 
     @cached_property
     def care_site(self) -> DataFrame:
-        return materialize(T.build_care_site(self.src.departments, self.profile))
+        return T.build_care_site(self.src.departments, self.profile)
 
     @cached_property
     def provider(self) -> DataFrame:
-        return materialize(T.build_provider(self.src.staff, self.care_site))
+        return T.build_provider(self.src.staff, self.care_site)
 
     @cached_property
     def person(self) -> DataFrame:
-        return materialize(T.build_person(self.src.patients, self.src.diagnoses, self.profile))
+        return T.build_person(self.src.patients, self.src.diagnoses, self.profile)
 
     @cached_property
     def visit_occurrence(self) -> DataFrame:
