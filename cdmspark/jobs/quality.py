@@ -320,3 +320,27 @@ def site_quality_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _ratio_sql(t: str, s: str, digits: int) -> str:
+    return (f"CAST(round(CAST({t} AS DECIMAL(18, 9)) / nullif({s}, 0), {digits}) AS DOUBLE)")
+
+
+RECONCILE_TOTALS_SQL = f"""
+WITH cohort AS (SELECT * FROM patients WHERE PATNO IN (
+    SELECT PATNO FROM diagnoses WHERE starts_with(DIAGCODE, 'A9380') AND DIAGFG = 'M'
+      AND RULEOUTYN IS NOT NULL AND RULEOUTYN <> 'Y')),
+t AS (SELECT 'person' AS table_name, (SELECT count(*) FROM patients) AS source_rows,
+             (SELECT count(DISTINCT PATNO) FROM patients) AS source_entities,
+             (SELECT count(*) FROM cohort) AS target_rows,
+             (SELECT count(DISTINCT PATNO) FROM cohort) AS target_entities, 2 AS digits
+      UNION ALL
+      SELECT 'provider', (SELECT count(*) FROM staff), (SELECT count(DISTINCT USERID) FROM staff),
+             (SELECT count(DISTINCT USERID) FROM staff),
+             (SELECT count(DISTINCT USERID) FROM staff), 3)
+SELECT table_name, source_rows, source_entities, target_rows, target_entities,
+       CASE digits WHEN 2 THEN {_ratio_sql('target_rows', 'source_rows', 2)}
+                   ELSE {_ratio_sql('target_rows', 'source_rows', 3)} END AS row_ratio,
+       CASE digits WHEN 2 THEN {_ratio_sql('target_entities', 'source_entities', 2)}
+                   ELSE {_ratio_sql('target_entities', 'source_entities', 3)} END AS entity_ratio
+FROM t"""

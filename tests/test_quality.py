@@ -12,6 +12,7 @@ CASES = [
     (Jq.check_range, Jq.CHECK_RANGE_SQL),
     (Jq.check_person_reference, Jq.CHECK_PERSON_REFERENCE_SQL),
     (Jq.feature_coverage, Jq.FEATURE_COVERAGE_SQL),
+    (Jq.reconcile_totals, Jq.RECONCILE_TOTALS_SQL),
     (Jr.monthly_volume, Jr.MONTHLY_VOLUME_SQL),
     (Jr.top_specialties, Jr.TOP_SPECIALTIES_SQL),
 ]
