@@ -1,6 +1,6 @@
-"""SQL text (DuckDB dialect) shared by the reference queries that state what the jobs return.
+"""SQL text (DuckDB dialect) shared by the statements that state what the jobs return.
 
-Each reference query reads the raw tables as views named after them. These fragments spell out
+Each statement reads the raw tables as views named after them. These fragments spell out
 the same cleansing rules as :mod:`cdmspark.functions`, so a job can be compared with an
 independent statement of its result.
 """

@@ -1,4 +1,4 @@
-"""Conversion jobs: reference statements, streaming equivalence, landing laws and links."""
+"""Conversion jobs: SQL statements of results, streaming equivalence, landing laws and links."""
 
 import pytest
 from pyspark.sql import functions as F
