@@ -1,26 +1,26 @@
-"""Materializing intermediate results with reliable checkpoints in the shared folder."""
+"""Materializing intermediate results as tables in the shared folder."""
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_intermediate: list[tuple[SparkSession, str]] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``), where jobs write their tables.
 
-    A single-machine session without one gets a private temporary folder; a cluster session
-    without one is an error, since executors could not share a machine-local folder.
+    It is the configured folder itself, not Spark's own subfolder of it, which is new for every
+    application: what a stopped run has finished is found again by the next one. A session on
+    one machine without a setting gets a private temporary folder; a cluster session without one
+    is an error, since executors could not share a machine-local folder.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d and spark.conf.get("spark.master", "").startswith("local"):
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.split("[")[0] == "local":
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cdmspark-"))
         d = spark.sparkContext.getCheckpointDir()
     if not d:
@@ -29,6 +29,27 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written (on any file system)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _remove_intermediate() -> None:
+    for spark, path in _intermediate:
+        if spark.sparkContext._jsc is not None:
+            remove(spark, path)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for an intermediate table, which is deleted when the application ends."""
+    path = f"{shared_dir(spark)}/cdmspark/intermediate/{uuid.uuid4().hex}"
+    _intermediate.append((spark, path))
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage by writing it as a table in the shared folder.
 
@@ -39,6 +60,6 @@ def materialize(df: DataFrame) -> DataFrame:
     lives in the shared folder, so it survives the loss of an executor.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/cdmspark/materialized/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
