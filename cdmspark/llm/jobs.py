@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import embedding_dedup
 from .bpe import decode_documents, encode_documents, read_vocabulary
 from .exact_dedup import exact_duplicates
+from .license_scan import scan_licenses
 from .packing import pack_documents
+from .quality import fit_quality, quality_score
 from .simhash_dedup import simhash_duplicates
 from .substring_dedup import remove_repeated_passages
+from .toxicity import fit_toxicity, toxicity_score
 from .url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -72,3 +76,37 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     found = remove_repeated_passages(table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed",
                         F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def scored(docs: DataFrame, out: Column, score: Column, threshold: float = 0.3) -> DataFrame:
+    return docs.select("doc_id", out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity; a quarter of the labelled documents is kept from training."""
+    docs, out = table(spark, root, "documents"), held_out(4, 2)
+    model = fit_toxicity(docs, table(spark, root, "labels").where(~out))
+    return scored(docs, out, toxicity_score(model, F.col("text")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality; a fifth of the labelled documents is kept from training."""
+    docs, out = table(spark, root, "documents"), held_out(5, 0)
+    model = fit_quality(docs, table(spark, root, "labels").where(~out))
+    return scored(docs, out, quality_score(model, F.col("text")))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its number of near copies and its group."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, root, "embeddings"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every license notice in the documents, with its place."""
+    return scan_licenses(table(spark, root, "documents"))

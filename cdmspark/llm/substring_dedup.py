@@ -14,7 +14,7 @@ window the longer or the other way and changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -190,19 +190,21 @@ def repeated_passages(docs: DataFrame, window: int, crowd: int) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 4000,
-                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, n_words, n_removed, kept_text)`` for every row of ``docs``.
+                             id_col: str = "doc_id", text_col: str = "text",
+                             carry: Sequence[str] = (), keep_layout: bool = False) -> DataFrame:
+    """``(doc_id, n_words, n_removed, kept_text, carried)`` for every row of ``docs``.
 
     Words are what white space (ASCII) separates. A word is removed when a window that covers it
     also starts in a document with a smaller id; all windows are judged on the input. The words
     that stay are joined by one space. A null text has no words. A row without an id neither
     loses words nor makes others lose them. Rows that repeat an id don't count against each
-    other. Ids are integers. Further columns are not read.
+    other. Ids are integers. ``carried`` is a struct of the columns named in ``carry``; others are
+    not read. With ``keep_layout``, a text that loses nothing keeps its white space.
     """
     text = F.col(text_col)
-    three = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text)
-                        .alias("text_id"), text.alias("text"))
-    found = repeated_passages(three.where("doc_id is not null"), window, crowd)
+    own = [F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"),
+           text.alias("text")]
+    found = repeated_passages(docs.select(*own).where("doc_id is not null"), window, crowd)
     cuts = found.groupBy("doc_id", "text_id").agg(
         F.collect_set(F.struct("from", "to")).alias("cuts"))
 
@@ -219,12 +221,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 400
                     stays = np.cumsum(gone[:-1]) == 0
                     sizes.append(len(words))
                     removed.append(len(words) - int(stays.sum()))
+                    if keep_layout and not own:
+                        kept.append(text)
+                        continue
                     kept.append(b" ".join([w for w, s in zip(words, stays.tolist()) if s]
                                           if own else words).decode())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()),
-                     pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                    ["doc_id", "n_words", "n_removed", "kept_text"])
-
-    return three.join(cuts, ["doc_id", "text_id"], "left").select("doc_id", "text", "cuts").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept_text string")
+                     pa.array(removed, pa.int64()), pa.array(kept, pa.string()),
+                     part.column("carried")],
+                    ["doc_id", "n_words", "n_removed", "kept_text", "carried"])
+
+    carried = F.struct(*carry) if carry else F.lit(0)
+    whole = (docs.select(*own, carried.alias("carried")).join(cuts, ["doc_id", "text_id"], "left")
+             .select("doc_id", "text", "cuts", "carried"))
+    kind = whole.schema["carried"].dataType.simpleString()
+    return whole.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string, "
+                                 f"carried {kind}")

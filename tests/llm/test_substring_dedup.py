@@ -36,7 +36,7 @@ def test_equals_plain_search(spark, window, crowd):
     found = remove_repeated_passages(documents(spark, texts).repartition(4), window, crowd)
     want = plain(texts, window)
     assert sum(x[2] for x in want) > 300
-    assert sorted(map(tuple, found.collect())) == want
+    assert sorted(tuple(x)[:4] for x in found.collect()) == want
 
 
 def test_missing_and_repeated_ids(spark):
