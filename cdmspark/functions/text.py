@@ -79,7 +79,3 @@ def composite_key(*parts: Column | str, sep: str = ";") -> Column:
 def key_part(c: Column | str, index: int, sep: str = ";") -> Column:
     """The 1-based ``index``-th part of a composite key."""
     return F.split_part(col_of(c), F.lit(sep), F.lit(index))
-
-
-def truncate_text(c: Column | str, n: int = 50) -> Column:
-    return F.substring(col_of(c), 1, n)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -28,13 +29,20 @@ def site(spark: SparkSession, root: str, cohort: str | None = None,
 def output_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """Folder for the tables of ``job`` under the shared folder.
 
-    The checkpoint folder Spark reports is already unique to the application. ``fresh`` adds a
-    run-unique level, for outputs that must not see an earlier run's files.
+    It stays when the application ends. ``fresh`` adds a run-unique level, for outputs that must
+    not see an earlier run's files.
     """
     base = f"{shared_dir(spark)}/cdmspark/{job}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def source_dir(spark: SparkSession, job: str, root: str) -> str:
+    """Folder for the tables of ``job`` made from the extracts under ``root``; a later application
+    finds it again, and another source has its own."""
+    tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_dir(spark, job)}/{tag}"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a complete Parquet table is readable at ``path`` (any file system)."""
     try:

@@ -16,7 +16,7 @@ from ..plans.site import CONVERTED_TABLES
 from ..profiles import WAREHOUSE
 from ..sources.sinks import read_partition, write_partition
 from . import sqltext as q
-from .common import output_dir, site, sources, table_exists
+from .common import output_dir, site, source_dir, sources, table_exists
 
 COHORT = WAREHOUSE.cohort_prefix
 
@@ -63,9 +63,21 @@ PERIOD_COLUMNS = ("observation_period_id", "person_source_value", "observation_p
                   "observation_period_end_date", "period_type_concept_id")
 
 
+# The extracts whose rows become the rows of a table.
+EXTRACTS_OF = {
+    "care_site": ("departments",), "provider": ("staff",), "person": ("patients",),
+    "visit_occurrence": ("visits",), "visit_detail": ("icu_stays",),
+    "local_kcd": ("diagnosis_codes",), "local_edi": ("fee_codes",),
+    "condition_occurrence": ("diagnoses",), "drug_exposure": ("order_feed",),
+    "measurement": ("exam_results", "vitals"), "procedure_occurrence": ("order_feed", "exam_results"),
+    "observation_period": ("patients",),
+}
+
+
 def published(spark: SparkSession, df: DataFrame, table: str, profile=WAREHOUSE) -> DataFrame:
-    """Write ``df`` as the site/cohort partition of ``table`` and return the written rows."""
-    path = f"{output_dir(spark, 'standardized')}/{table}"
+    """Write ``df`` as a new version of ``table`` and return the written rows. Results of earlier
+    runs keep the files that they read."""
+    path = f"{output_dir(spark, f'published/{table}', fresh=True)}"
     write_partition(df, path, profile.site, profile.cohort)
     return read_partition(spark, path, profile.site, profile.cohort)
 
@@ -196,11 +208,12 @@ def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFr
     table is built from the written form of the ones before it, which keeps plans shallow and
     lets a stopped run resume: finished tables are read back, unfinished ones rebuilt. A run
     after a complete one rebuilds everything, replacing only this site's and cohort's
-    partitions. The drug conversion's row-count funnel is written beside the tables.
+    partitions. Each table's row-count funnel, from its extracts to the written rows, is written
+    beside it.
     """
     st = site(spark, root, cohort)
     prof = st.profile
-    base = output_dir(spark, "standardized")
+    base = source_dir(spark, "standardized", root)
     progress = f"{base}/_progress"
     generation, done = _progress(spark, progress, prof)
     counts: dict[str, int] = {}
@@ -211,16 +224,18 @@ def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFr
                 st.visit_occurrence, st.condition_occurrence, st.drug_exposure, st.measurement,
                 st.procedure_occurrence)
             write_partition(df, path, prof.site, prof.cohort)
-            if name == "drug_exposure":
-                steps = T.drug_exposure_steps(st.src.order_feed, st.person, st.local_edi, prof)
-                funnel = spark.createDataFrame(
-                    [(name, i + 1, step, d.count()) for i, (step, d) in enumerate(steps)],
-                    "table_name string, step_no int, step string, rows bigint")
-                write_partition(funnel, f"{base}/_funnel", prof.site, prof.cohort)
         written = read_partition(spark, path, prof.site, prof.cohort)
         st.__dict__[name] = written
         counts[name] = done[name] if name in done else written.count()
         if name not in done:
+            steps = [(s, st.src.table(s).count()) for s in EXTRACTS_OF[name]]
+            if name == "drug_exposure":
+                steps = [(step, d.count()) for step, d in T.drug_exposure_steps(
+                    st.src.order_feed, st.person, st.local_edi, prof)]
+            funnel = spark.createDataFrame(
+                [(i + 1, step, rows) for i, (step, rows) in enumerate([*steps, ("written", counts[name])])],
+                "step_no int, step string, rows bigint")
+            write_partition(funnel, f"{base}/_funnel/{name}", prof.site, prof.cohort)
             _mark(spark, progress, prof, generation, name, counts[name])
     _mark(spark, progress, prof, generation, "_complete", 0)
     return spark.createDataFrame([(n, counts[n]) for n in CONVERTED_TABLES],

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import parse_compact_time, to_number
-from ..plans import quality as Q
 from ..operators.lineage import materialize
+from ..plans import quality as Q
+from ..plans.site import EVENT_TABLES
 from . import sqltext as q
 from .common import output_dir, site, sources, table_exists
 
@@ -95,10 +96,7 @@ def converted_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     st = site(spark, root)
     return {
         "person": st.person, "visit_occurrence": st.visit_occurrence,
-        "condition_occurrence": materialize(st.condition_occurrence),
-        "drug_exposure": materialize(st.drug_exposure),
-        "measurement": materialize(st.measurement),
-        "procedure_occurrence": materialize(st.procedure_occurrence),
+        **{name: st.stored(name) for name in EVENT_TABLES},
         "observation_period": st.observation_period,
     }
 

@@ -47,14 +47,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   count_col: str | None = None) -> DataFrame:
     """One row per ``keys`` (nulls equal nulls): the first under ``order``.
 
-    The remaining columns are added to the ordering as a last tiebreak, so the chosen row is
-    the same on every run whatever the partitioning.
+    The remaining columns follow the ordering as a last tiebreak, so the chosen row is the same on
+    every run whatever the partitioning. Rows are dealt out by all of ``keys``: after a join on one
+    of them (the patient), Spark would otherwise keep all of a patient's rows in one task.
     """
     rest = [c for c in df.columns if c not in keys]
-    tiebreak: list[Column] = []
-    for c in rest:
-        tiebreak += asc(c)
-    best = F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order, *tiebreak))
+    terms = [c.alias(f"_order{i}") for i, c in enumerate(order)]
+    for i, c in enumerate(rest):
+        terms += [F.col(c).isNull().alias(f"_null{i}"), F.col(c)]
+    best = F.min(F.struct(*terms))
+    df = df.repartition(*keys)
     aggs = [best.alias("_best")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))

@@ -30,6 +30,7 @@ class SiteTables:
     def __init__(self, sources: Sources, profile: Profile = WAREHOUSE):
         self.src = sources
         self.profile = profile
+        self._stored: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, profile: Profile = WAREHOUSE) -> SiteTables:
@@ -109,14 +110,21 @@ class SiteTables:
     @cached_property
     def observation_period(self) -> DataFrame:
         return T.build_observation_period(
-            self.visit_occurrence, materialize(self.condition_occurrence),
-            materialize(self.drug_exposure), materialize(self.measurement),
-            materialize(self.procedure_occurrence))
+            self.visit_occurrence, *[self.stored(name) for name in EVENT_TABLES])
+
+    def stored(self, name: str) -> DataFrame:
+        """An event table written once, for all that read it."""
+        if name not in self._stored:
+            self.__dict__[name] = materialize(self.table(name))
+            self._stored.add(name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
 
+EVENT_TABLES = ("condition_occurrence", "drug_exposure", "measurement", "procedure_occurrence")
+
 # Written tables, in dependency order.
 CONVERTED_TABLES = ("care_site", "provider", "person", "visit_occurrence", "visit_detail",
                     "local_kcd", "local_edi", "condition_occurrence", "drug_exposure",

@@ -72,8 +72,12 @@ def source_schema(name: str) -> T.StructType:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(source_schema(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one table ``<root>/<name>.parquet`` with its declared schema; a column that the file
+    lacks is an error, since Parquet would give nulls for it."""
+    path, schema = f"{root.rstrip('/')}/{name}.parquet", source_schema(name)
+    if lacking := set(schema.fieldNames()) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(lacking))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Sources:
