@@ -194,7 +194,10 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [bpe.decode(ids or ()) for ids in part.column("ids").to_pylist()]
+                ids = part.column("ids")
+                ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
+                flat = ids.flatten().to_numpy().tolist()
+                texts = [bpe.decode(flat[a:b]) for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())],
                     ["doc_id", "ids", "decoded"])
