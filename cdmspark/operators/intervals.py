@@ -4,8 +4,8 @@ contains it (a visit, a stay), preferring the latest- or earliest-starting one.
 An equi-join on the entity key alone would pair every point of an entity with every interval
 of it, which is quadratic for a patient with many admissions. Here each interval is expanded
 into the calendar months it covers and the join key gains the month, so a point only meets the
-intervals open in its own month, and one patient's rows spread over many join keys. Open
-intervals are expanded up to the month of the latest point (a scalar subquery).
+intervals open in its own month, and one patient's rows spread over many join keys. No interval
+is expanded beyond the month of the latest point (a scalar subquery), however late it ends.
 """
 
 from __future__ import annotations
@@ -52,8 +52,8 @@ def pick_containing_interval(points: DataFrame, intervals: DataFrame, *,
     iv = intervals.select(*[F.col(c).alias(a) for c, a in ren.items()])
     s, e = F.col(ren[start]), F.col(ren[end])
     first_b = month_index(s)
-    last_b = F.greatest(first_b, F.coalesce(month_index(e), F.lit(last_bucket)))
-    iv = (iv.where(s.isNotNull() & (e.isNull() | (e >= s)))
+    last_b = F.least(month_index(e), last_bucket)
+    iv = (iv.where((first_b <= last_bucket) & (e.isNull() | (e >= s)))
           .withColumn("_bucket", F.explode(F.sequence(first_b, last_b))))
 
     cond = pts["_bucket"] == iv["_bucket"]
