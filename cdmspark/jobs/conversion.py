@@ -201,6 +201,11 @@ def _mark(spark: SparkSession, path: str, profile, generation: int, table: str,
      .write.mode("append").partitionBy("site", "cohort").parquet(path))
 
 
+def converted_dir(spark: SparkSession, root: str) -> str:
+    """Folder of the tables that :func:`convert_site` writes for the extracts under ``root``."""
+    return source_dir(spark, "standardized", root)
+
+
 def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFrame:
     """Run the whole conversion for one site and cohort, writing every table.
 
@@ -213,7 +218,7 @@ def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFr
     """
     st = site(spark, root, cohort)
     prof = st.profile
-    base = source_dir(spark, "standardized", root)
+    base = converted_dir(spark, root)
     progress = f"{base}/_progress"
     generation, done = _progress(spark, progress, prof)
     counts: dict[str, int] = {}

@@ -7,8 +7,16 @@ codes such as a site ``031`` stay text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Quotes in a field are doubled, and blanks around a value belong to it.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_partition(df: DataFrame, path: str, site: str, cohort: str) -> None:
@@ -32,3 +40,22 @@ def read_partition(spark: SparkSession, path: str, site: str, cohort: str) -> Da
 
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def write_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Replace the CSV files at ``path`` by ``df``, sorted by ``order`` over all files.
+
+    Each file starts with a byte-order mark, which spreadsheets need to read Korean text, and a
+    line of column names. A null is an empty field, an empty text ``""``.
+    """
+    first, *others = df.columns
+    (df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+     .toDF(BYTE_ORDER_MARK + first, *others)
+     .write.mode("overwrite").options(**CSV_FORMAT).csv(path))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_csv` has written; ``schema`` is that of the written rows."""
+    # The reader hands on an empty field as ``nullValue``; a text of its own tells it from "".
+    return (spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, nullValue="\0")
+            .csv(path))
