@@ -174,27 +174,22 @@ def cohort_visit_listing(spark: SparkSession, root: str, prefix: str = COHORT) -
                     "department_name", "previous_visit_start"))
 
 
-def _progress(spark: SparkSession, path: str, profile) -> tuple[int, dict[str, int]]:
-    """The run generation to continue and the tables it already finished.
+def finished(spark: SparkSession, path: str, profile) -> tuple[int, dict[str, int]]:
+    """The latest run's generation and the rows of each table it has finished.
 
-    Progress rows ``(generation, table_name, rows)`` are appended as tables finish; a
-    generation that reached ``_complete`` is over, so the next run starts a new one.
+    Progress rows ``(generation, table_name, rows)`` are appended as tables finish. A generation
+    that reached ``_complete`` is over.
     """
     if not table_exists(spark, path):
         return 1, {}
-    p = read_partition(spark, path, profile.site, profile.cohort)
-    rows = p.collect()  # one row per finished table: bounded by the number of tables
-    if not rows:
-        return 1, {}
-    gen = max(r["generation"] for r in rows)
-    mine = {r["table_name"]: r["rows"] for r in rows if r["generation"] == gen}
-    if "_complete" in mine:
-        return gen + 1, {}
-    return gen, mine
+    # One row per finished table: bounded by the number of tables.
+    rows = read_partition(spark, path, profile.site, profile.cohort).collect()
+    generation = max((r["generation"] for r in rows), default=1)
+    return generation, {r["table_name"]: r["rows"] for r in rows if r["generation"] == generation}
 
 
-def _mark(spark: SparkSession, path: str, profile, generation: int, table: str,
-          rows: int) -> None:
+def mark_finished(spark: SparkSession, path: str, profile, generation: int, table: str,
+                  rows: int) -> None:
     mark = spark.createDataFrame([(generation, table, rows)],
                                  "generation int, table_name string, rows bigint")
     (mark.withColumn("site", F.lit(profile.site)).withColumn("cohort", F.lit(profile.cohort))
@@ -206,6 +201,13 @@ def converted_dir(spark: SparkSession, root: str) -> str:
     return source_dir(spark, "standardized", root)
 
 
+def write_funnel(spark: SparkSession, base: str, table: str, steps: list[tuple[str, int]],
+                 profile) -> None:
+    funnel = spark.createDataFrame([(i + 1, *step) for i, step in enumerate(steps)],
+                                   "step_no int, step string, rows bigint")
+    write_partition(funnel, f"{base}/_funnel/{table}", profile.site, profile.cohort)
+
+
 def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFrame:
     """Run the whole conversion for one site and cohort, writing every table.
 
@@ -220,7 +222,9 @@ def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFr
     prof = st.profile
     base = converted_dir(spark, root)
     progress = f"{base}/_progress"
-    generation, done = _progress(spark, progress, prof)
+    generation, done = finished(spark, progress, prof)
+    if "_complete" in done:
+        generation, done = generation + 1, {}
     counts: dict[str, int] = {}
     for name in CONVERTED_TABLES:
         path = f"{base}/{name}"
@@ -237,12 +241,9 @@ def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFr
             if name == "drug_exposure":
                 steps = [(step, d.count()) for step, d in T.drug_exposure_steps(
                     st.src.order_feed, st.person, st.local_edi, prof)]
-            funnel = spark.createDataFrame(
-                [(i + 1, step, rows) for i, (step, rows) in enumerate([*steps, ("written", counts[name])])],
-                "step_no int, step string, rows bigint")
-            write_partition(funnel, f"{base}/_funnel/{name}", prof.site, prof.cohort)
-            _mark(spark, progress, prof, generation, name, counts[name])
-    _mark(spark, progress, prof, generation, "_complete", 0)
+            write_funnel(spark, base, name, [*steps, ("written", counts[name])], prof)
+            mark_finished(spark, progress, prof, generation, name, counts[name])
+    mark_finished(spark, progress, prof, generation, "_complete", 0)
     return spark.createDataFrame([(n, counts[n]) for n in CONVERTED_TABLES],
                                  "table_name string, rows bigint")
 

@@ -7,6 +7,8 @@ than inferring one) also means a renamed or missing column fails at the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,13 +94,36 @@ class Sources:
         if name.startswith("_") or (name not in SOURCE_COLUMNS and name != "concepts"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = self.read(name)
         return self._cache[name]
 
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, name)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
 
+class Deliveries(Sources):
+    """Several deliveries of one site's extracts as one: the event rows of all of them, and the
+    patients, masters and vocabulary of the latest, which are complete in each. ``patients``
+    (``PATNO``) restricts the patients and their events."""
+
+    def __init__(self, spark: SparkSession, roots: Sequence[str], patients: DataFrame | None = None):
+        super().__init__(spark, roots[-1])
+        self.roots = roots
+        self.wanted = patients
+
+    def read(self, name: str) -> DataFrame:
+        if name not in MAIN_TIME:
+            return super().read(name)
+        rows = super().read(name)
+        if name != "patients":
+            for root in self.roots[:-1]:
+                rows = rows.unionByName(read_table(self.spark, root, name))
+        return rows if self.wanted is None else rows.join(self.wanted, "PATNO", "left_semi")
+
+
 def read_csv(spark: SparkSession, path: str, name: str, *, sep: str = ",",
              encoding: str = "UTF-8", preamble_lines: int = 0,
              null_tokens: tuple[str, ...] = ("", "NA", "NULL", "nan")) -> DataFrame:
