@@ -35,26 +35,17 @@ def effective_code_join(events: DataFrame, mapping: DataFrame, *, event_code: st
                        F.col(valid_to).alias("_m_to"),
                        *[F.col(p) for p in payload])
     ev = events.withColumn("_m_at", event_date)
-    with_code = ev.where(F.col(event_code).isNotNull())
-    no_code = ev.where(F.col(event_code).isNull())
-    for c in ("_m_code", "map_valid_from", "_m_to", *payload):
-        no_code = no_code.withColumn(c, F.lit(None).cast(m.schema[c].dataType))
-    code = with_code[event_code]
-    at = with_code["_m_at"]
+    at = F.col("_m_at")
+    same = ev[event_code] == m["_m_code"]
+    covers = (at >= F.col("map_valid_from")) & (at <= F.col("_m_to"))
     if mode == "keep_all":
-        cond = (code == m["_m_code"]) & (at >= m["map_valid_from"]) & (at <= m["_m_to"])
-        joined = with_code.join(m, cond, "left")
+        out = ev.join(m, same & covers, "left")
+    elif mode == "strict":
+        out = ev.join(m, same & covers)
     else:
-        joined = with_code.join(m, code == m["_m_code"], "left")
-        covers = (F.col("_m_at") >= F.col("map_valid_from")) & (F.col("_m_at") <= F.col("_m_to"))
+        out = ev.join(m, same, "left")
         if mode == "keep_unknown":
-            joined = joined.where(F.col("_m_code").isNull() | covers)
-        elif mode == "strict":
-            joined = joined.where(covers)
-    if mode == "strict":
-        out = joined
-    else:
-        out = joined.unionByName(no_code.select(*joined.columns))
+            out = out.where(F.col("_m_code").isNull() | covers)
     return out.drop("_m_code", "_m_to", "_m_at")
 
 

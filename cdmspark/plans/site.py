@@ -78,34 +78,46 @@ class SiteTables:
         return T.build_drug_exposure(self.src.order_feed, self.person, self.visit_occurrence,
                                      self.visit_detail, self.local_edi, self.profile)
 
-    @cached_property
-    def measurement_lab(self) -> DataFrame:
+    def lab_rows(self, numbered: bool) -> DataFrame:
         return T.build_measurement_lab(self.src.exam_results, self.person, self.visit_occurrence,
                                        self.visit_detail, self.local_edi, self.src.concepts,
-                                       self.profile)
+                                       self.profile, numbered)
+
+    def vital_rows(self, numbered: bool) -> DataFrame:
+        return T.build_measurement_vitals(self.src.vitals, self.person, self.visit_occurrence,
+                                          self.profile, numbered)
+
+    def order_rows(self, numbered: bool) -> DataFrame:
+        return T.build_procedure_orders(self.src.order_feed, self.person, self.visit_occurrence,
+                                        self.local_edi, self.profile, numbered)
+
+    def exam_rows(self, numbered: bool) -> DataFrame:
+        return T.build_procedure_exams(self.src.exam_results, self.person, self.visit_occurrence,
+                                       self.local_edi, self.profile, numbered)
+
+    @cached_property
+    def measurement_lab(self) -> DataFrame:
+        return self.lab_rows(numbered=True)
 
     @cached_property
     def measurement_vitals(self) -> DataFrame:
-        return T.build_measurement_vitals(self.src.vitals, self.person, self.visit_occurrence,
-                                          self.profile)
+        return self.vital_rows(numbered=True)
 
     @cached_property
     def measurement(self) -> DataFrame:
-        return T.merge_measurement(self.measurement_lab, self.measurement_vitals)
+        return T.merge_measurement(self.lab_rows(numbered=False), self.vital_rows(numbered=False))
 
     @cached_property
     def procedure_orders(self) -> DataFrame:
-        return T.build_procedure_orders(self.src.order_feed, self.person, self.visit_occurrence,
-                                        self.local_edi, self.profile)
+        return self.order_rows(numbered=True)
 
     @cached_property
     def procedure_exams(self) -> DataFrame:
-        return T.build_procedure_exams(self.src.exam_results, self.person, self.visit_occurrence,
-                                       self.local_edi, self.profile)
+        return self.exam_rows(numbered=True)
 
     @cached_property
     def procedure_occurrence(self) -> DataFrame:
-        return T.merge_procedure(self.procedure_orders, self.procedure_exams)
+        return T.merge_procedure(self.order_rows(numbered=False), self.exam_rows(numbered=False))
 
     @cached_property
     def observation_period(self) -> DataFrame:

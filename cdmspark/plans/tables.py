@@ -10,6 +10,8 @@ give dense ids over a total order (so ids are stable across runs and partitionin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from ..functions import (classify_by_keyword, decode_resident_number,
 from ..operators.dedupe import asc, desc_number, desc_time, first_per_key
 from ..operators.ids import assign_dense_ids, link_previous
 from ..operators.intervals import KeyPair, pick_containing_interval
+from ..operators.lineage import materialize
 from ..operators.linking import in_person, link_on_natural_key, resolve_person, visit_key_table
 from ..operators.mapping import effective_code_join, resolve_unit
 from ..profiles import WAREHOUSE, Profile
@@ -262,8 +265,10 @@ def link_visit(events: DataFrame, visit_occurrence: DataFrame, *, start: str,
 def link_stay(events: DataFrame, visit_detail: DataFrame, *, at: str) -> DataFrame:
     """Add ``visit_detail_id``: the earliest-starting stay of the event's visit containing ``at``.
 
-    Events without a visit skip the join (they would all share one null key).
+    Events without a visit skip the join (they would all share one null key). The events are
+    written first, as three branches of the plan read them.
     """
+    events = materialize(events)
     linked = events.where(F.col("visit_occurrence_id").isNotNull())
     unlinked = events.where(F.col("visit_occurrence_id").isNull())
     pts = linked.select("visit_occurrence_id", F.col(at).alias("_stay_at"))
@@ -277,6 +282,16 @@ def link_stay(events: DataFrame, visit_detail: DataFrame, *, at: str) -> DataFra
             .unionByName(unlinked.withColumn("visit_detail_id", F.lit(None).cast("long"))))
 
 
+def _numbered(rows: DataFrame, order: list[str], columns: Sequence[str],
+              numbered: bool) -> DataFrame:
+    """``columns`` of the rows, the first of them a dense id over ``order``, or none at all for
+    parts of a table that is numbered as a whole."""
+    id_col, *others = columns
+    if not numbered:
+        return rows.select(*others)
+    return assign_dense_ids(rows, [_nf(c) for c in order], id_col).select(*columns)
+
+
 def _cohort_events(events: DataFrame, person: DataFrame, profile: Profile,
                    visit_time: str = "MEDTIME") -> DataFrame:
     e = events.withColumn("_visit_start", parse_compact_time(visit_time))
@@ -461,7 +476,7 @@ def lab_values(e: DataFrame) -> dict[str, Column]:
 def build_measurement_lab(exam_results: DataFrame, person: DataFrame,
                           visit_occurrence: DataFrame, visit_detail: DataFrame,
                           local_edi: DataFrame, concepts: DataFrame,
-                          profile: Profile = WAREHOUSE) -> DataFrame:
+                          profile: Profile = WAREHOUSE, numbered: bool = True) -> DataFrame:
     """Lab results with number, range, unit, comparator and qualitative value."""
     e = lab_measurement_rows(exam_results, person, local_edi, profile)
     e = e.withColumn("_when", lab_values(e)["measurement_datetime"])
@@ -488,11 +503,9 @@ def build_measurement_lab(exam_results: DataFrame, person: DataFrame,
         F.col("PATFG").alias("_patfg"), F.col("MEDTIME").alias("_medtime"),
         F.col("ORDSEQNO").alias("_ordseqno"), F.col("MEDDEPT").alias("_meddept"),
     )
-    order = [_nf(c) for c in ("person_source_value", "measurement_datetime",
-                              "measurement_source_value", "_ordcode", "_orddate", "_patfg",
-                              "_medtime", "_ordseqno", "_meddept")]
-    out = assign_dense_ids(out, order, "measurement_id")
-    return out.select(*LAB_COLUMNS)
+    order = ["person_source_value", "measurement_datetime", "measurement_source_value",
+             "_ordcode", "_orddate", "_patfg", "_medtime", "_ordseqno", "_meddept"]
+    return _numbered(out, order, LAB_COLUMNS, numbered)
 
 
 def _lab_stay(e: DataFrame, visit_detail: DataFrame) -> DataFrame:
@@ -508,19 +521,19 @@ LAB_COLUMNS = ("measurement_id", "person_id", "person_source_value", "measuremen
 
 
 def build_measurement_vitals(vitals: DataFrame, person: DataFrame, visit_occurrence: DataFrame,
-                             profile: Profile = WAREHOUSE) -> DataFrame:
+                             profile: Profile = WAREHOUSE, numbered: bool = True) -> DataFrame:
     """Each charted row of vital signs as up to nine measurements with fixed concept and unit."""
     v = vitals.distinct().withColumn("_rec", parse_compact_time("RECTIME"))
     v = v.where(F.col("_rec").isNotNull() & (F.col("_rec") <= profile.cutoff_ts()))
-    v = resolve_person(v, person)
-    ids = ["person_id", "PATNO", "ADMTIME", "RECTIME", "MEDDEPT", "PATFG", "_rec"]
+    v = resolve_person(v, person).withColumn("_adm", parse_compact_time("ADMTIME"))
+    v = link_visit(v, visit_occurrence, start="_adm")
+    ids = ["person_id", "PATNO", "ADMTIME", "RECTIME", "MEDDEPT", "PATFG", "_rec",
+           "visit_occurrence_id"]
     long = v.unpivot(ids, [name for name, _, _ in C.VITALS], "vital", "raw")
     long = long.withColumn("value_as_number", positive_number("raw")).where(
         F.col("value_as_number").isNotNull())
     concept = map_codes("vital", {n: c for n, c, _ in C.VITALS})
     unit = map_codes("vital", {n: u for n, _, u in C.VITALS})
-    long = long.withColumn("_adm", parse_compact_time("ADMTIME"))
-    long = link_visit(long, visit_occurrence, start="_adm")
     # The remaining vital columns of the source row make the id order total.
     out = long.select(
         "person_id",
@@ -536,11 +549,9 @@ def build_measurement_vitals(vitals: DataFrame, person: DataFrame, visit_occurre
         F.col("ADMTIME").alias("_admtime"), F.col("MEDDEPT").alias("_meddept"),
         F.col("PATFG").alias("_patfg"), F.col("RECTIME").alias("_rectime"),
     )
-    order = [_nf(c) for c in ("person_source_value", "measurement_datetime",
-                              "measurement_concept_id", "value_source_value", "_admtime",
-                              "_meddept", "_patfg", "_rectime")]
-    out = assign_dense_ids(out, order, "measurement_id")
-    return out.select(*VITAL_COLUMNS)
+    order = ["person_source_value", "measurement_datetime", "measurement_concept_id",
+             "value_source_value", "_admtime", "_meddept", "_patfg", "_rectime"]
+    return _numbered(out, order, VITAL_COLUMNS, numbered)
 
 
 VITAL_COLUMNS = ("measurement_id", "person_id", "person_source_value", "measurement_concept_id",
@@ -558,7 +569,8 @@ def treatment_orders(order_feed: DataFrame) -> DataFrame:
 
 
 def build_procedure_orders(order_feed: DataFrame, person: DataFrame, visit_occurrence: DataFrame,
-                           local_edi: DataFrame, profile: Profile = WAREHOUSE) -> DataFrame:
+                           local_edi: DataFrame, profile: Profile = WAREHOUSE,
+                           numbered: bool = True) -> DataFrame:
     """Treatment orders dated by operation, else execution, else order date."""
     o = _cohort_events(treatment_orders(order_feed), person, profile)
     o = o.withColumn("_order_day", parse_compact_date("ORDDATE"))
@@ -591,11 +603,9 @@ def build_procedure_orders(order_feed: DataFrame, person: DataFrame, visit_occur
         F.col("MEDTIME").alias("_medtime"), F.col("ORDSEQNO").alias("_ordseqno"),
         F.col("MEDDEPT").alias("_meddept"),
     )
-    order = [_nf(c) for c in ("person_source_value", "procedure_datetime",
-                              "procedure_source_value", "_orddate", "_patfg", "_medtime",
-                              "_ordseqno", "_meddept")]
-    out = assign_dense_ids(out, order, "procedure_occurrence_id")
-    return out.select(*PROCEDURE_ORDER_COLUMNS)
+    order = ["person_source_value", "procedure_datetime", "procedure_source_value", "_orddate",
+             "_patfg", "_medtime", "_ordseqno", "_meddept"]
+    return _numbered(out, order, PROCEDURE_ORDER_COLUMNS, numbered)
 
 
 PROCEDURE_ORDER_COLUMNS = ("procedure_occurrence_id", "person_id", "person_source_value",
@@ -605,7 +615,8 @@ PROCEDURE_ORDER_COLUMNS = ("procedure_occurrence_id", "person_id", "person_sourc
 
 
 def build_procedure_exams(exam_results: DataFrame, person: DataFrame, visit_occurrence: DataFrame,
-                          local_edi: DataFrame, profile: Profile = WAREHOUSE) -> DataFrame:
+                          local_edi: DataFrame, profile: Profile = WAREHOUSE,
+                          numbered: bool = True) -> DataFrame:
     """Non-lab exam results with findings text and conclusion, dated by read time."""
     e = _cohort_events(other_exam_results(exam_results), person, profile)
     e = e.withColumn("_order_day", parse_compact_date("ORDDATE"))
@@ -640,11 +651,9 @@ def build_procedure_exams(exam_results: DataFrame, person: DataFrame, visit_occu
         F.col("PATFG").alias("_patfg"), F.col("MEDTIME").alias("_medtime"),
         F.col("ORDSEQNO").alias("_ordseqno"), F.col("MEDDEPT").alias("_meddept"),
     )
-    order = [_nf(c) for c in ("person_source_value", "procedure_datetime",
-                              "procedure_source_value", "_ordcode", "_orddate", "_patfg",
-                              "_medtime", "_ordseqno", "_meddept")]
-    out = assign_dense_ids(out, order, "procedure_occurrence_id")
-    return out.select(*PROCEDURE_EXAM_COLUMNS)
+    order = ["person_source_value", "procedure_datetime", "procedure_source_value", "_ordcode",
+             "_orddate", "_patfg", "_medtime", "_ordseqno", "_meddept"]
+    return _numbered(out, order, PROCEDURE_EXAM_COLUMNS, numbered)
 
 
 PROCEDURE_EXAM_COLUMNS = ("procedure_occurrence_id", "person_id", "person_source_value",
@@ -657,11 +666,11 @@ PROCEDURE_EXAM_COLUMNS = ("procedure_occurrence_id", "person_id", "person_source
 
 
 def merge_parts(parts: dict[str, DataFrame], id_col: str, order: list[str]) -> DataFrame:
-    """Union parts by column name (a missing column is null), tag each row with its part and
-    give one dense id sequence over the union."""
+    """Union parts without ids by column name (a missing column is null), tag each row with its
+    part and give one dense id sequence over the union."""
     merged = None
     for name, df in parts.items():
-        tagged = df.drop(id_col).withColumn("part", F.lit(name))
+        tagged = df.withColumn("part", F.lit(name))
         merged = tagged if merged is None else merged.unionByName(tagged, allowMissingColumns=True)
     out = assign_dense_ids(merged, [_nf(c) for c in order], id_col)
     return out.select(id_col, "part", *[c for c in out.columns if c not in (id_col, "part")])

@@ -109,7 +109,8 @@ class Deliveries(Sources):
     patients, masters and vocabulary of the latest, which are complete in each. ``patients``
     (``PATNO``) restricts the patients and their events."""
 
-    def __init__(self, spark: SparkSession, roots: Sequence[str], patients: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, roots: Sequence[str],
+                 patients: DataFrame | None = None):
         super().__init__(spark, roots[-1])
         self.roots = roots
         self.wanted = patients
