@@ -1,5 +1,7 @@
 """Conversion jobs: SQL statements of results, streaming equivalence, landing laws and links."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,23 @@ def test_stream_equals_batch_lab_conversion(spark):
     assert rows_of(S.stream_lab_results(spark, ODD)) == rows_of(batch)
 
 
+def test_stream_of_many_batches_equals_batch_conversion(spark, tmp_path, monkeypatch):
+    """Results arrive in seven files, the last two after a stop; batches are merged by threes."""
+    monkeypatch.setattr(S, "MERGED", 3)
+    assert list(S.merged_batches(22)) == [(21, 21), (18, 20), (9, 17), (0, 8)]
+    for file in Path(ODD).glob("*.parquet"):
+        if file.name != "exam_results.parquet":
+            (tmp_path / file.name).symlink_to(file)
+    rows = spark.read.parquet(f"{ODD}/exam_results.parquet")
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(7))
+    feed = rows.repartitionByRange(7, part)
+    for arrived in (part < 5, part >= 5):
+        feed.where(arrived).write.mode("append").parquet(f"{tmp_path}/exam_results.parquet")
+        streamed = S.stream_lab_results(spark, str(tmp_path), files_per_batch=1)
+    batch = C.measurement_lab_table(spark, ODD).select(*streamed.columns)
+    assert rows_of(streamed) == rows_of(batch)
+
+
 def test_stream_equals_batch_monthly_volume(spark):
     batch = (R.monthly_volume(spark, ODD).where(F.col("feed") == "exam_results")
              .drop("feed"))
