@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 # Control characters that Python's str.split() takes for white space and the vocabulary doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -115,9 +115,14 @@ class WordBpe:
         return array("i", self.merge(word)).tobytes()
 
     def piece_ids(self, text: str) -> bytes:
-        """Packed ids of a piece without white space."""
-        # Lower-casing works on single characters: a final capital sigma has no form of its own.
-        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        """Packed ids of a piece without white space. One of letters alone is a single word."""
+        if text.isascii():
+            plain = text.lower()
+        else:
+            # Lower-casing works on single characters: a final capital sigma has no own form.
+            plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if plain.isalpha():
+            return self.word_ids(plain)
         return b"".join(map(self.by_word.__getitem__, self.words(plain)))
 
     def encode(self, text: str) -> np.ndarray:

@@ -33,7 +33,9 @@ class LibraryBpe(WordBpe):
         self.model = Tokenizer.from_str(spec).model
 
     def merge(self, word: str) -> list[int]:
-        return [t.id for t in self.model.tokenize("".join([self.symbols[b] for b in word.encode()]))]
+        if not (word.isascii() and word.isalpha()):  # these letters are their own symbols
+            word = "".join([self.symbols[b] for b in word.encode()])
+        return [t.id for t in self.model.tokenize(word)]
 
 
 @functools.lru_cache(maxsize=1)
