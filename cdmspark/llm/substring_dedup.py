@@ -6,8 +6,8 @@ windows of a document that share one travel as one packed string to the minimise
 equal windows are found by their text.
 
 Two bitmaps of fixed size spare most of that traffic. One marks minimisers that occur in more
-than one document; no other can repeat. The other marks those in very many documents, as in
-boilerplate. Windows of these are counted by a 128-bit digest each, which combines before the
+than one document; no other can repeat. The other marks those in very many places, as in
+boilerplate or a line on every page of a book. Windows of these are counted by a 128-bit digest each, which combines before the
 shuffle, so that no bucket grows with the most common passage. A chance hit in a bitmap sends a
 window the longer or the other way and changes no result.
 """
@@ -28,6 +28,7 @@ from .hashing import gram_hashes, sliding_min
 
 MINIMISER_WORDS = 8
 BITMAP_BITS = 1 << 27
+DIGEST_ROWS = 1 << 14  # windows that leave a worker together
 CHUNK_BITS = 1 << 15  # of one bitmap that Spark's bitmap functions make
 
 
@@ -44,6 +45,15 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
         yield from zip(cuts, cuts[1:], values[cuts[:-1]].tolist())
 
 
+def bucket_load(values: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct minimisers of a document, and how much each adds to its bucket: one for every
+    ``longest`` windows of a run, begun ones included."""
+    cuts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    sizes = -(-np.diff(cuts, append=len(values)) // longest)
+    own, at = np.unique(values[cuts], return_inverse=True)
+    return own, np.bincount(at, sizes, len(own)).astype(np.int64)
+
+
 def bitmap(values: DataFrame) -> np.ndarray:
     """Bits set at the lowest bits of each ``minimiser``: 16 MB, whatever the number of rows."""
     slot = F.col("minimiser").bitwiseAND(BITMAP_BITS - 1)
@@ -93,22 +103,26 @@ def repeats_in_bucket(rows: list[tuple[int, int, int, bytes]],
 
 
 def repeated_passages(docs: DataFrame, window: int, crowd: int) -> DataFrame:
-    """``(doc_id, text_id, from, to)``: word ranges to remove from ``(doc_id, text_id, text)``."""
+    """``(doc_id, text_id, from, to)``: word ranges to remove from ``(doc_id, text_id, text)``.
+    A bucket gets ``crowd`` packed strings of usual length at most."""
     spark = docs.sparkSession
+    longest = window - min(MINIMISER_WORDS, window) + 1  # windows that can share one word run
 
     def find_minimisers(batches):
         for batch in batches:
             for part, texts in text_blocks(batch):
-                own = [np.unique(minimisers(t.encode().split(), window)) for t in texts]
+                own, loads = zip(*[bucket_load(minimisers(t.encode().split(), window), longest)
+                                   for t in texts])
                 ids = np.repeat(part.column("doc_id").to_numpy(), [len(x) for x in own])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(own)), pa.array(ids)], ["minimiser", "doc_id"])
+                    [pa.array(np.concatenate(own)), pa.array(ids), pa.array(np.concatenate(loads))],
+                    ["minimiser", "doc_id", "load"])
 
-    seen = docs.mapInArrow(find_minimisers, "minimiser long, doc_id long")
+    seen = docs.mapInArrow(find_minimisers, "minimiser long, doc_id long, load long")
     shared = materialize(seen.groupBy("minimiser").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
-        F.count(F.lit(1)).alias("rows")).where("least < most").select("minimiser", "rows"))
-    crowded = shared.where(F.col("rows") > crowd)
+        F.sum("load").alias("load")).where("least < most").select("minimiser", "load"))
+    crowded = shared.where(F.col("load") > crowd)
     maps = spark.sparkContext.broadcast((bitmap(shared), bitmap(crowded)))
 
     def pack(batches):
@@ -164,20 +178,26 @@ def repeated_passages(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     def digest_windows(batches):
         """Windows with a very common minimiser, one row each."""
         _, common = maps.value
+        rows = []
         for batch in batches:
             for part, texts in text_blocks(batch, rows=32):
-                rows = []
                 for doc, text_id, text in zip(part.column("doc_id").to_pylist(),
                                               part.column("text_id").to_pylist(), texts):
                     words = text.encode().split()
-                    hits = np.flatnonzero(marked(common, minimisers(words, window))).tolist()
-                    rows += [(xxh3_128_digest(b" ".join(words[i:i + window])), doc, text_id, i)
-                             for i in hits]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.binary(),
-                                                                     *[pa.int64()] * 3])],
-                        ["digest", "doc_id", "text_id", "start"])
+                    hits = np.flatnonzero(marked(common, minimisers(words, window)))
+                    for at in range(0, len(hits), DIGEST_ROWS):
+                        rows += [(xxh3_128_digest(b" ".join(words[i:i + window])), doc, text_id, i)
+                                 for i in hits[at:at + DIGEST_ROWS].tolist()]
+                        if len(rows) >= DIGEST_ROWS:
+                            yield digests(rows)
+                            rows = []
+        if rows:
+            yield digests(rows)
+
+    def digests(rows):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), [pa.binary(), *[pa.int64()] * 3])],
+            ["digest", "doc_id", "text_id", "start"])
 
     single = docs.mapInArrow(digest_windows,
                              "digest binary, doc_id long, text_id long, start long")
@@ -212,12 +232,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 400
         for batch in batches:
             for part, texts in text_blocks(batch):
                 sizes, removed, kept = [], [], []
-                for text, own in zip(texts, part.column("cuts").to_pylist()):
-                    words = text.encode().split()
+                for text, cuts in zip(texts, part.column("cuts")):
+                    words, own = text.encode().split(), cuts.is_valid
                     gone = np.zeros(len(words) + 1, np.int32)
-                    for c in own or ():
-                        gone[c["from"]] += 1
-                        gone[c["to"]] -= 1
+                    if own:
+                        np.add.at(gone, cuts.values.field("from").to_numpy(), 1)
+                        np.subtract.at(gone, cuts.values.field("to").to_numpy(), 1)
                     stays = np.cumsum(gone[:-1]) == 0
                     sizes.append(len(words))
                     removed.append(len(words) - int(stays.sum()))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from cdmspark.llm import substring_dedup
 from cdmspark.llm.substring_dedup import remove_repeated_passages
 
 from .helpers import ODD_TEXTS, documents, random_texts
@@ -39,6 +40,22 @@ def test_equals_plain_search(spark, window, crowd):
     assert sorted(tuple(x)[:4] for x in found.collect()) == want
 
 
+def test_a_line_on_every_page_of_few_long_texts_fills_no_bucket(spark, monkeypatch):
+    compare = substring_dedup.repeats_in_bucket
+
+    def bounded(rows, window):
+        if sum(len(packed.split()) - window + 1 for *_, packed in rows) > 20 * (window - 7):
+            raise ValueError("more windows than 20 packed strings can hold")
+        return compare(rows, window)
+
+    monkeypatch.setattr(substring_dedup, "repeats_in_bucket", bounded)
+    line = "the same line stands at the foot of each page"
+    pages = [f"{a} {line}" for a in random_texts(300, words=40, vocabulary=5000, seed=3)]
+    texts = [" ".join(pages[:200]), " ".join(pages[150:]), "over and out " * 400, "over and out " * 300]
+    found = remove_repeated_passages(documents(spark, texts), 12, crowd=20)
+    assert sorted(tuple(x)[:4] for x in found.collect()) == plain(texts, 12)
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(map(str, range(10)))
     rows = [(None, text), (1, text), (1, text), (2, text), (2, "short"), (None, None)]
