@@ -1,26 +1,28 @@
 """Finding license notices in documents, also with words changed, added or left out.
 
-Templates and documents are read as sequences of lower-case words. Winnowing keeps the smallest
-hash of every few neighbouring word runs as fingerprints. An inverted index of the templates'
-fingerprints gives the places where a document may hold a template, and a banded alignment there
-tells how much of the template it holds, and from where to where.
+Templates and documents are read as sequences of lower-case words. A notice may lack only so many
+of its template's words, so of any choice of one more it holds at least one. An inverted index of
+the longest words, which are rare elsewhere, therefore gives every place where a document may hold
+a template. There, the longest common subsequence tells how much of the template each span of
+words holds.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import text_blocks
-from .hashing import gram_hashes, sliding_min
 
-GRAM, WINNOW, BAND = 3, 2, 6
+ADDED = 12  # words that a notice may hold besides its template's
 _WORD = re.compile(r"[^\W_]+")
 
 # Usual short notices and grant paragraphs, by SPDX identifier; one license may have several.
@@ -51,67 +53,74 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def winnowed(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the word runs that are smallest among ``WINNOW`` neighbours."""
-    hashes = gram_hashes(words, GRAM)
-    least = sliding_min(hashes, min(WINNOW, max(1, len(hashes))))
-    chosen = np.zeros(len(hashes), bool)
-    for i in range(len(hashes) - len(least) + 1):
-        chosen[i:i + len(least)] |= hashes[i:i + len(least)] == least
-    at = np.flatnonzero(chosen)
-    return hashes[at], at
-
-
-def align(template: list[str], words: list[str], offset: int) -> tuple[int, int, int]:
-    """``(matched words, first, end)`` of the best alignment in which template word ``i`` stays
-    within ``BAND`` words of ``words[offset + i]``."""
-    width = 2 * BAND + 1
-    none = (0, 0, 0)
-    above = [none] * (width + 1)  # by place in the band: matched, -first, -end
-    best = none
-    for i, wanted in enumerate(template):
-        row = [none] * (width + 1)
-        for k in range(width):
-            at = offset + i + k - BAND
-            here = max(above[k + 1], row[k - 1] if k else none)
-            if 0 <= at < len(words) and words[at] == wanted:
-                matched, first, _ = above[k]
-                here = max(here, (matched + 1, first if matched else -at, -(at + 1)))
-            row[k] = here
-            best = max(best, here)
-        above = row
-    return best[0], -best[1], -best[2]
+class Template(NamedTuple):
+    license: str
+    size: int
+    need: int  # words that a notice holds at least
+    places: dict[str, int]  # a bit for each place of a word
+
+    def spans(self, words: Sequence[str], start: int) -> Iterator[tuple[int, int, int]]:
+        """``(matched, first, end)`` of the shortest spans that hold enough of the template, for
+        each end and number of matched words; ``words`` begin at ``start`` of their text."""
+        masks = [self.places.get(w, 0) for w in words]
+        known = list(accumulate(map(bool, masks), initial=0))
+        every = (1 << self.size) - 1
+        latest = {}
+        for first, mask in enumerate(masks):
+            stop = min(first + self.size + ADDED, len(masks))
+            if not mask or known[stop] - known[first] < self.need:
+                continue
+            row, matched = every, 0  # zero bits count the longest common subsequence
+            for at in range(first, stop):
+                if hit := row & masks[at]:
+                    row = (row + hit | row - hit) & every
+                    if self.size - row.bit_count() > matched:
+                        matched += 1
+                        if matched >= self.need:
+                            latest[matched, at + 1] = first
+        for (matched, end), first in latest.items():
+            yield matched, start + first, start + end
 
 
 class Scanner:
     def __init__(self, templates: Mapping[str, tuple[str, ...]], coverage: float):
-        self.templates = [(name, words_of(t)) for name, texts in templates.items() for t in texts]
-        self.coverage = coverage
-        self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for i, (_, words) in enumerate(self.templates):
-            for h, at in zip(*(x.tolist() for x in winnowed(words))):
-                self.index[h].append((i, at))
-        self.hashes = np.array(sorted(self.index), np.uint64)
+        self.templates: list[Template] = []
+        self.index: dict[str, list[int]] = defaultdict(list)
+        for name, text in ((name, t) for name, texts in templates.items() for t in texts):
+            words, places = words_of(text), defaultdict(int)
+            for i, word in enumerate(words):
+                places[word] |= 1 << i
+            need = max(1, math.ceil(coverage * len(words)))
+            spare = len(words) - need
+            for word in sorted(places, key=lambda w: (-len(w), w)):
+                if spare >= 0:
+                    self.index[word].append(len(self.templates))
+                    spare -= places[word].bit_count()
+            self.templates.append(Template(name, len(words), need, dict(places)))
+
+    def candidates(self, words: list[str]) -> Iterator[tuple[Template, int, int]]:
+        """Templates with the ranges of words that may hold them."""
+        ranges: dict[int, list[list[int]]] = defaultdict(list)
+        for at in [i for i, w in enumerate(words) if w in self.index]:
+            for i in self.index[words[at]]:
+                reach, own = self.templates[i].size + ADDED, ranges[i]
+                if own and at - reach < own[-1][1]:
+                    own[-1][1] = at + reach
+                else:
+                    own.append([max(0, at - reach + 1), at + reach])
+        for i, own in ranges.items():
+            for start, end in own:
+                yield self.templates[i], start, end
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """``(license, coverage, start, end)`` of each notice, with character places; of notices
         that overlap, the best covered one, and of those the longest."""
         words = words_of(text)
-        hashes, places = winnowed(words)
-        slot = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        hits = np.flatnonzero(self.hashes[slot] == hashes)
-        tried: dict[int, int] = {}
-        found = []
-        for h, place in zip(hashes[hits].tolist(), places[hits].tolist()):
-            for i, at in self.index[h]:
-                offset = place - at
-                if i in tried and abs(offset - tried[i]) <= BAND // 2:
-                    continue
-                tried[i] = offset
-                name, template = self.templates[i]
-                matched, first, end = align(template, words, offset)
-                if matched >= self.coverage * len(template):
-                    found.append((matched / len(template), matched, name, first, end))
+        if self.index.keys().isdisjoint(words):
+            return []
+        found = [(matched / template.size, matched, template.license, first, end)
+                 for template, start, stop in self.candidates(words)
+                 for matched, first, end in template.spans(words[start:stop], start)]
         kept: list[tuple] = []
         for f in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
             if all(f[4] <= k[3] or f[3] >= k[4] for k in kept):

@@ -1,6 +1,6 @@
 import pytest
 
-from cdmspark.llm.license_scan import TEMPLATES, scan_licenses
+from cdmspark.llm.license_scan import TEMPLATES, scan_licenses, words_of
 
 from .helpers import ODD_TEXTS, documents, random_texts
 
@@ -41,3 +41,15 @@ def test_two_notices_and_none(spark):
 def test_best_covered_version_wins(spark, version):
     found, = scan(spark, [f"licensed under the GNU General Public License, version {version}."])
     assert found.license == f"GPL-{version}.0"
+
+
+def test_short_notices_with_one_word_changed_or_left_out(spark):
+    short = [(name, words_of(t)) for name, texts in TEMPLATES.items() for t in texts
+             if 5 <= len(words_of(t)) <= 12]
+    texts = [(name, " ".join([*words[:i], *new, *words[i + 1:]]))
+             for name, words in short for i in range(len(words)) for new in ([], ["other"])]
+    texts += [("MIT", "Released under MIT License"), ("MIT", "Released under an MIT License")]
+    found = {x.doc_id: x for x in scan(spark, [t for _, t in texts])}
+    assert len(short) >= 9 and sorted(found) == list(range(len(texts)))
+    assert all(x.coverage >= 0.8 for x in found.values())
+    assert [found[len(texts) - i].license for i in (2, 1)] == ["MIT", "MIT"]
