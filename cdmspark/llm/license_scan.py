@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
@@ -53,15 +54,28 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def unbridged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans ``(matched, first, end)`` that don't hold two others side by side."""
+    spans = sorted(spans, key=lambda s: s[1])
+    starts = [first for _, first, _ in spans]
+    nearest = list(accumulate((end for *_, end in reversed(spans)), min))[::-1] + [math.inf]
+
+    def next_end(at: float) -> float:
+        return nearest[bisect_left(starts, at)]
+
+    return [s for s in spans if next_end(next_end(s[1])) > s[2]]
+
+
 class Template(NamedTuple):
     license: str
     size: int
     need: int  # words that a notice holds at least
     places: dict[str, int]  # a bit for each place of a word
 
-    def spans(self, words: Sequence[str], start: int) -> Iterator[tuple[int, int, int]]:
+    def spans(self, words: Sequence[str], start: int) -> list[tuple[int, int, int]]:
         """``(matched, first, end)`` of the shortest spans that hold enough of the template, for
-        each end and number of matched words; ``words`` begin at ``start`` of their text."""
+        each end and number of matched words; ``words`` begin at ``start`` of their text. A span
+        that takes its words from two notices is none."""
         masks = [self.places.get(w, 0) for w in words]
         known = list(accumulate(map(bool, masks), initial=0))
         every = (1 << self.size) - 1
@@ -78,8 +92,8 @@ class Template(NamedTuple):
                         matched += 1
                         if matched >= self.need:
                             latest[matched, at + 1] = first
-        for (matched, end), first in latest.items():
-            yield matched, start + first, start + end
+        found = [(matched, start + first, start + end) for (matched, end), first in latest.items()]
+        return unbridged(found) if 2 * self.need > self.size else found
 
 
 class Scanner:
@@ -114,7 +128,8 @@ class Scanner:
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """``(license, coverage, start, end)`` of each notice, with character places; of notices
-        that overlap, the best covered one, and of those the longest."""
+        that overlap, the best covered one, and of those the one with most words of its template
+        less the words added."""
         words = words_of(text)
         if self.index.keys().isdisjoint(words):
             return []
@@ -122,7 +137,7 @@ class Scanner:
                  for template, start, stop in self.candidates(words)
                  for matched, first, end in template.spans(words[start:stop], start)]
         kept: list[tuple] = []
-        for f in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
+        for f in sorted(found, key=lambda f: (-f[0], f[4] - f[3] - 2 * f[1], f[3], f[2])):
             if all(f[4] <= k[3] or f[3] >= k[4] for k in kept):
                 kept.append(f)
         if not kept:

@@ -53,3 +53,18 @@ def test_short_notices_with_one_word_changed_or_left_out(spark):
     assert len(short) >= 9 and sorted(found) == list(range(len(texts)))
     assert all(x.coverage >= 0.8 for x in found.values())
     assert [found[len(texts) - i].license for i in (2, 1)] == ["MIT", "MIT"]
+
+
+@pytest.mark.parametrize("text, want", [
+    ("Released under the MIT License.\n" * 3, ["MIT"] * 3),
+    ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
+    ("Licensed under CC BY-SA 4.0. Licensed under CC BY 4.0.", ["CC-BY-SA-4.0", "CC-BY-4.0"]),
+    ("Released under MIT License, and the texts released under MIT License.", ["MIT"] * 2),
+    ("Licensed under CC BY 4.0, not CC BY-SA 4.0.", ["CC-BY-4.0"]),
+    ("Released under the terms of the MIT License.", ["MIT"]),
+])
+def test_neighbouring_notices_stay_apart(spark, text, want):
+    found = sorted(scan(spark, [text]), key=lambda x: x.start)
+    assert [x.license for x in found] == want
+    assert all(a.end <= b.start for a, b in zip(found, found[1:]))
+    assert all(x.notice.count("icense") + x.notice.count("eleased") <= 2 for x in found)
