@@ -19,11 +19,25 @@ from cdmspark.llm.toxicity import fit_toxicity, toxicity_score
 from cdmspark.operators.lineage import materialize
 
 TOXIC = 0.3
+ROW = "row_key"
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id always stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that no two rows share. It follows the order of ids, with rows
+    that have none last, and is the id itself when every row has its own. Otherwise the rows are
+    written with their keys, which would not stay the same if computed again."""
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    if ids.where("rows > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col(ROW)]
+    number = F.monotonically_increasing_id()
+    return materialize(docs.withColumn(ROW, number).repartitionByRange(*order)
+                       .sortWithinPartitions(*order).withColumn(ROW, number))
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the keys in ``dropped``; rows without a key always stay."""
+    return docs.join(dropped.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +47,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text; rows that repeat its id as well stay with it."""
-    return without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    """One row of each text, that with the smallest id."""
+    rows = keyed(docs)
+    copies = exact_duplicates(rows, id_col=ROW).where(~F.col("kept"))
+    return without(rows, copies.withColumnRenamed("doc_id", ROW), ROW).drop(ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return without(docs, simhash_duplicates(docs).where("doc_id <> component_id"))
+    """The row with the smallest id of each group of near copies."""
+    rows = keyed(docs)
+    copies = simhash_duplicates(rows, id_col=ROW).where("doc_id <> component_id")
+    return without(rows, copies.withColumnRenamed("doc_id", ROW), ROW).drop(ROW)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

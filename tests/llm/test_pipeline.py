@@ -1,4 +1,5 @@
-from corpus_pipeline import STAGES, cut_repeated_passages, run, without
+from corpus_pipeline import (STAGES, cut_repeated_passages, drop_exact_copies, drop_near_copies, run,
+                             without)
 
 from ..conftest import ODD, SMALL
 from .helpers import ODD_TEXTS, documents, random_texts
@@ -28,6 +29,13 @@ def test_rows_without_id_stay(spark):
     assert cut_repeated_passages(spark, docs, "").count() == 3
 
 
+def test_an_id_of_a_copy_does_not_take_other_texts_along(spark):
+    x, y = random_texts(40, words=300, vocabulary=900, seed=4)[:2]
+    docs = spark.createDataFrame([(3, x), (5, x), (5, y)], "doc_id long, text string")
+    for stage in (drop_exact_copies, drop_near_copies):
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == [(3, x), (5, y)]
+
+
 def test_whole_run(spark):
     for root in (SMALL, ODD):
         pieces = run(spark, root)
