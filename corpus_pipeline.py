@@ -63,7 +63,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones hold; ``n_chars`` follows the text."""
     others = [c for c in docs.columns if c != "text"]
-    found = remove_repeated_passages(docs, carry=others, keep_layout=True)
+    found = remove_repeated_passages(keyed(docs), id_col=ROW, carry=others, keep_layout=True)
     text = F.col("kept_text")
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return found.select([new.get(c, F.col("carried").getField(c)).alias(c) for c in docs.columns])

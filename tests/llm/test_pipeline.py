@@ -36,6 +36,21 @@ def test_an_id_of_a_copy_does_not_take_other_texts_along(spark):
         assert sorted(map(tuple, stage(spark, docs, "").collect())) == [(3, x), (5, y)]
 
 
+def test_copies_go_when_ids_repeat_or_are_missing(spark):
+    x, y, z = random_texts(40, words=300, vocabulary=900, seed=6)[:3]
+    rows = [(1, x), (1, x), (None, y), (None, y), (None, z), (7, z), (7, z)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (drop_exact_copies, drop_near_copies):
+        found = [tuple(r) for r in stage(spark, docs, "").collect()]
+        assert len(found) == 3 and set(found) == {(1, x), (None, y), (7, z)}
+    passage = " ".join(map(str, range(60)))
+    for doc in (1, None):
+        docs = spark.createDataFrame([(doc, f"{passage} a"), (doc, f"{passage} b")],
+                                     "doc_id long, text string")
+        kept = sorted(len(r.text.split()) for r in cut_repeated_passages(spark, docs, "").collect())
+        assert kept == [1, 61]
+
+
 def test_whole_run(spark):
     for root in (SMALL, ODD):
         pieces = run(spark, root)
