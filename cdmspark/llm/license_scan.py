@@ -36,13 +36,40 @@ TEMPLATES = {
         "publish, distribute, sublicense, and/or sell copies of the Software",
     ),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3.",),
+    "GPL-2.0": (
+        "licensed under the GNU General Public License, version 2.",
+        "under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 2 of the License",
+    ),
+    "GPL-3.0": (
+        "licensed under the GNU General Public License, version 3.",
+        "under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+    ),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
+    "LGPL-2.1": (
+        "under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation, either version 2.1 of the License",
+    ),
+    "LGPL-3.0": (
+        "under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+    ),
+    "AGPL-3.0": (
+        "under the terms of the GNU Affero General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies",
+    ),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),

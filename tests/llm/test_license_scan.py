@@ -68,3 +68,11 @@ def test_neighbouring_notices_stay_apart(spark, text, want):
     assert [x.license for x in found] == want
     assert all(a.end <= b.start for a, b in zip(found, found[1:]))
     assert all(x.notice.count("icense") + x.notice.count("eleased") <= 2 for x in found)
+
+
+def test_file_headers_name_their_license(spark):
+    header = ("you can redistribute it under the terms of the GNU {}General Public License as published "
+              "by the Free Software Foundation, either version {} of the License, or any later version")
+    kinds = {"GPL-2.0": ("", 2), "GPL-3.0": ("", 3), "LGPL-3.0": ("Lesser ", 3), "AGPL-3.0": ("Affero ", 3)}
+    found = scan(spark, [header.format(*k) for k in kinds.values()])
+    assert [x.license for x in sorted(found, key=lambda x: x.doc_id)] == list(kinds)
