@@ -1,6 +1,7 @@
 """Jobs of the training-data operators: one function per published result, ``job(spark, root)``.
 
-``root`` holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<name>.parquet``. The
+``root`` holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as
+``<name>.parquet``. The
 vocabulary files lie in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from . import embedding_dedup
 from .bpe import decode_documents, encode_documents, read_vocabulary
 from .exact_dedup import exact_duplicates
+from .fill_in_middle import fill_in_middle, restored_text
+from .importance_resampling import resample
 from .license_scan import scan_licenses
 from .packing import pack_documents
 from .quality import fit_quality, quality_score
@@ -110,3 +113,18 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every license notice in the documents, with its place."""
     return scan_licenses(table(spark, root, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight towards the benchmark's texts; a tenth of the documents is drawn."""
+    return resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def middles_moved_back(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document is cut to move its middle behind the rest, with digests of the
+    arranged text and of the text restored from it."""
+    found = fill_in_middle(table(spark, root, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
