@@ -36,11 +36,14 @@ def hash_plan(rows: int, threshold: float, recall: float) -> tuple[int, int]:
 
 
 def buckets(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
-    """Bucket of each vector in each table. The planes' components are 1 and -1, so the sums are
-    exact and every task gets the same signs."""
-    normal = np.random.default_rng([SEED, vectors.shape[1]]).choice(
-        [-1.0, 1.0], (tables * planes, vectors.shape[1]))
-    signs = (vectors.astype(float) @ normal.T > 0).reshape(len(vectors), tables, planes)
+    """Bucket of each vector in each table. The planes' directions are normally distributed, so
+    vectors with few non-zero components are split as evenly as others. Both sides are rounded to
+    whole numbers, whose sums are exact: every task gets the same signs."""
+    shape = tables * planes, vectors.shape[1]
+    normal = np.rint(np.random.default_rng([SEED, shape[1]]).standard_normal(shape) * 1024)
+    x = vectors.astype(float)
+    x = np.rint(x / np.abs(x).max(axis=1, keepdims=True) * 2 ** 20)
+    signs = (x @ normal.T > 0).reshape(len(vectors), tables, planes)
     return signs @ (1 << np.arange(planes, dtype=np.int64))
 
 

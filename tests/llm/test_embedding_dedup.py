@@ -42,3 +42,21 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, [1.0, 2.0], 1), (3, [1.0, 2.0], 1), (3, [1.0, 2.0], 1)]
     found = near_duplicate_vectors(spark.createDataFrame(rows, KIND)).collect()
     assert sorted((repr(x.vec_id), x.n_links) for x in found) == [("3", 1), ("3", 1), ("None", 0)]
+
+
+@pytest.mark.parametrize("filled", [2, 3, 64])
+def test_default_settings_find_pairs_at_the_threshold(spark, filled):
+    """Pairs at a cosine of 0.951 with few or many non-zero components."""
+    r, pairs = np.random.default_rng(filled), 3000
+    one, turn = np.zeros((2, pairs, 64))
+    for i in range(pairs):
+        at = r.choice(64, filled, replace=False)
+        one[i, at], turn[i, at] = r.normal(size=(2, filled))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn -= (turn * one).sum(axis=1, keepdims=True) * one
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    other = 0.951 * one + np.sqrt(1 - 0.951 ** 2) * turn
+    rows = [(i, v.tolist(), None) for i, v in enumerate(np.concatenate([one, other]))]
+    found = {x.vec_id: x.component_id
+             for x in near_duplicate_vectors(spark.createDataFrame(rows, KIND)).collect()}
+    assert sum(found[i] == found[i + pairs] for i in range(pairs)) >= 0.99 * pairs
