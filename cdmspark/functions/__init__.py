@@ -7,7 +7,8 @@ from .numbers import (body_mass_index, drug_end_date, drug_quantity, extract_num
 from .text import (code_stem, composite_key, cut_at, is_blank, is_null_token, key_part,
                    null_if_token, pad_left, postcode_prefix, strip_ws)
 from .times import (midnight, month_of, null_far_future, open_end, open_start, parse_compact_date,
-                    parse_compact_time, parse_day, parse_meridiem_time)
+                    parse_compact_time, parse_day, parse_meridiem_time,
+                    parse_split_time, wall_micros)
 
 __all__ = [
     "body_mass_index", "classify_by_keyword", "code_stem", "composite_key", "cut_at",
@@ -15,6 +16,6 @@ __all__ = [
     "is_null_token", "key_part", "map_code_lists", "map_codes", "midnight", "month_of",
     "null_far_future", "null_if_token", "open_end", "open_start", "operator_concept", "pad_left",
     "parse_compact_date", "parse_compact_time", "parse_day", "parse_meridiem_time",
-    "positive_number", "postcode_prefix", "route_exam", "split_range", "strip_ws", "to_number",
-    "to_whole_number", "value_concept",
+    "parse_split_time", "positive_number", "postcode_prefix", "route_exam", "split_range",
+    "strip_ws", "to_number", "to_whole_number", "value_concept", "wall_micros",
 ]

@@ -40,6 +40,14 @@ def parse_compact_date(c: Column | str) -> Column:
     return F.to_date(parse_compact_time(c))
 
 
+def parse_split_time(day: Column | str, clock: Column | str) -> Column:
+    """A date column and a time-of-day column (``HHmm`` or ``HHmmss``, surrounding white space
+    allowed) as one ``timestamp_ntz``; null unless both are valid."""
+    clock = strip_ws(col_of(clock))
+    date = F.date_format(parse_compact_date(day), "yyyyMMdd")
+    return parse_compact_time(F.when(clock.rlike("^([0-9]{4}|[0-9]{6})$"), F.concat(date, clock)))
+
+
 def parse_day(c: Column | str) -> Column:
     """A ``yyyyMMdd`` text (surrounding white space allowed) as a date, else null."""
     s = strip_ws(col_of(c))
@@ -51,6 +59,14 @@ def midnight(d: Column | str) -> Column:
     return F.to_timestamp_ntz(col_of(d))
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 on the clock that ``ts`` was read from, in any session time zone."""
+    ts = col_of(ts)
+    seconds = (F.unix_date(F.to_date(ts)) * F.lit(86_400).cast("long") + F.hour(ts) * 3_600
+               + F.minute(ts) * 60)
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def null_far_future(ts: Column | str, first_bad_year: int = 2999) -> Column:
     """Sentinel ends such as 2999-12-31 mean "still open": turn them into null."""
     ts = col_of(ts)

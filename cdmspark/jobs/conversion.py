@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions import parse_compact_time
 from ..plans import tables as T
-from ..plans.site import CONVERTED_TABLES
-from ..profiles import WAREHOUSE
-from ..sources.sinks import read_partition, write_partition
+from ..plans.site import CONVERTED_TABLES, NormalizedTables, SiteTables
+from ..profiles import NORMALIZED, WAREHOUSE, Profile
+from ..sources.sinks import read_note, read_partition, write_note, write_partition
 from . import sqltext as q
-from .common import output_dir, site, source_dir, sources, table_exists
+from .common import site, source_dir, sources
 
 COHORT = WAREHOUSE.cohort_prefix
 
@@ -63,23 +63,11 @@ PERIOD_COLUMNS = ("observation_period_id", "person_source_value", "observation_p
                   "observation_period_end_date", "period_type_concept_id")
 
 
-# The extracts whose rows become the rows of a table.
-EXTRACTS_OF = {
-    "care_site": ("departments",), "provider": ("staff",), "person": ("patients",),
-    "visit_occurrence": ("visits",), "visit_detail": ("icu_stays",),
-    "local_kcd": ("diagnosis_codes",), "local_edi": ("fee_codes",),
-    "condition_occurrence": ("diagnoses",), "drug_exposure": ("order_feed",),
-    "measurement": ("exam_results", "vitals"), "procedure_occurrence": ("order_feed", "exam_results"),
-    "observation_period": ("patients",),
-}
-
-
-def published(spark: SparkSession, df: DataFrame, table: str, profile=WAREHOUSE) -> DataFrame:
-    """Write ``df`` as a new version of ``table`` and return the written rows. Results of earlier
-    runs keep the files that they read."""
-    path = f"{output_dir(spark, f'published/{table}', fresh=True)}"
-    write_partition(df, path, profile.site, profile.cohort)
-    return read_partition(spark, path, profile.site, profile.cohort)
+def published(spark: SparkSession, root: str, df: DataFrame, table: str, profile=WAREHOUSE
+              ) -> DataFrame:
+    """Write ``df`` as the current version of ``table`` and return the written rows."""
+    return write_partition(df, f"{source_dir(spark, 'published', root)}/{table}", profile.site,
+                           profile.cohort)
 
 
 def care_site_table(spark: SparkSession, root: str) -> DataFrame:
@@ -92,12 +80,12 @@ def provider_table(spark: SparkSession, root: str) -> DataFrame:
 
 def person_table(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFrame:
     st = site(spark, root, cohort)
-    return published(spark, st.person.select(*PERSON_COLUMNS), "person", st.profile)
+    return published(spark, root, st.person.select(*PERSON_COLUMNS), "person", st.profile)
 
 
 def visit_occurrence_table(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFrame:
     st = site(spark, root, cohort)
-    return published(spark, st.visit_occurrence.select(*T.VISIT_COLUMNS), "visit_occurrence",
+    return published(spark, root, st.visit_occurrence.select(*T.VISIT_COLUMNS), "visit_occurrence",
                      st.profile)
 
 
@@ -131,13 +119,13 @@ def procedure_exams_table(spark: SparkSession, root: str) -> DataFrame:
 
 def measurement_table(spark: SparkSession, root: str) -> DataFrame:
     st = site(spark, root)
-    return published(spark, st.measurement, "measurement", st.profile).select(
+    return published(spark, root, st.measurement, "measurement", st.profile).select(
         *MEASUREMENT_COLUMNS)
 
 
 def procedure_table(spark: SparkSession, root: str) -> DataFrame:
     st = site(spark, root)
-    return published(spark, st.procedure_occurrence, "procedure_occurrence", st.profile).select(
+    return published(spark, root, st.procedure_occurrence, "procedure_occurrence", st.profile).select(
         *PROCEDURE_COLUMNS)
 
 
@@ -174,26 +162,8 @@ def cohort_visit_listing(spark: SparkSession, root: str, prefix: str = COHORT) -
                     "department_name", "previous_visit_start"))
 
 
-def finished(spark: SparkSession, path: str, profile) -> tuple[int, dict[str, int]]:
-    """The latest run's generation and the rows of each table it has finished.
-
-    Progress rows ``(generation, table_name, rows)`` are appended as tables finish. A generation
-    that reached ``_complete`` is over.
-    """
-    if not table_exists(spark, path):
-        return 1, {}
-    # One row per finished table: bounded by the number of tables.
-    rows = read_partition(spark, path, profile.site, profile.cohort).collect()
-    generation = max((r["generation"] for r in rows), default=1)
-    return generation, {r["table_name"]: r["rows"] for r in rows if r["generation"] == generation}
-
-
-def mark_finished(spark: SparkSession, path: str, profile, generation: int, table: str,
-                  rows: int) -> None:
-    mark = spark.createDataFrame([(generation, table, rows)],
-                                 "generation int, table_name string, rows bigint")
-    (mark.withColumn("site", F.lit(profile.site)).withColumn("cohort", F.lit(profile.cohort))
-     .write.mode("append").partitionBy("site", "cohort").parquet(path))
+def progress_path(base: str, profile: Profile) -> str:
+    return f"{base}/progress/{profile.site}-{profile.cohort}.json"
 
 
 def converted_dir(spark: SparkSession, root: str) -> str:
@@ -202,52 +172,58 @@ def converted_dir(spark: SparkSession, root: str) -> str:
 
 
 def write_funnel(spark: SparkSession, base: str, table: str, steps: list[tuple[str, int]],
-                 profile) -> None:
+                 profile: Profile) -> None:
     funnel = spark.createDataFrame([(i + 1, *step) for i, step in enumerate(steps)],
                                    "step_no int, step string, rows bigint")
     write_partition(funnel, f"{base}/_funnel/{table}", profile.site, profile.cohort)
 
 
-def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFrame:
-    """Run the whole conversion for one site and cohort, writing every table.
-
-    Tables are written in dependency order under their ``site``/``cohort`` partition; each later
-    table is built from the written form of the ones before it, which keeps plans shallow and
-    lets a stopped run resume: finished tables are read back, unfinished ones rebuilt. A run
-    after a complete one rebuilds everything, replacing only this site's and cohort's
-    partitions. Each table's row-count funnel, from its extracts to the written rows, is written
-    beside it.
+def convert(spark: SparkSession, st: SiteTables, base: str) -> DataFrame:
+    """Write every table of ``st`` under ``base`` and return their row counts.
+
+    Tables are written in the order of what they are made of, each under its ``site``/``cohort``
+    partition. Later tables are built from the written form of earlier ones, which keeps plans
+    shallow and lets a stopped run resume: a note names the finished tables, which are read back,
+    and the others are built. A run after a complete one rebuilds everything and replaces only this
+    site's and cohort's partitions. Each table's row-count funnel, from its extracts to the written
+    rows, is written beside it.
     """
-    st = site(spark, root, cohort)
-    prof = st.profile
-    base = converted_dir(spark, root)
-    progress = f"{base}/_progress"
-    generation, done = finished(spark, progress, prof)
-    if "_complete" in done:
-        generation, done = generation + 1, {}
-    counts: dict[str, int] = {}
-    for name in CONVERTED_TABLES:
+    prof, note = st.profile, progress_path(base, st.profile)
+    progress = read_note(spark, note)
+    if progress is None or progress["complete"]:
+        progress = {"complete": False, "rows": {}, "deliveries": []}
+    counts = progress["rows"]
+    for name in st.in_order():
         path = f"{base}/{name}"
-        if name not in done:
-            df = st.table(name) if name != "observation_period" else T.build_observation_period(
-                st.visit_occurrence, st.condition_occurrence, st.drug_exposure, st.measurement,
-                st.procedure_occurrence)
-            write_partition(df, path, prof.site, prof.cohort)
-        written = read_partition(spark, path, prof.site, prof.cohort)
-        st.__dict__[name] = written
-        counts[name] = done[name] if name in done else written.count()
-        if name not in done:
-            steps = [(s, st.src.table(s).count()) for s in EXTRACTS_OF[name]]
-            if name == "drug_exposure":
-                steps = [(step, d.count()) for step, d in T.drug_exposure_steps(
-                    st.src.order_feed, st.person, st.local_edi, prof)]
-            write_funnel(spark, base, name, [*steps, ("written", counts[name])], prof)
-            mark_finished(spark, progress, prof, generation, name, counts[name])
-    mark_finished(spark, progress, prof, generation, "_complete", 0)
+        if name in counts:
+            st.use(name, read_partition(spark, path, prof.site, prof.cohort))
+            continue
+        written = write_partition(st.table(name), path, prof.site, prof.cohort)
+        st.use(name, written)
+        rows = written.count()
+        steps = [(s, st.extract(s).count()) for s in st.made_of[name].extracts]
+        if name == "drug_exposure":
+            steps = [(step, d.count()) for step, d in T.drug_exposure_steps(
+                st.src.order_feed, st.person, st.local_edi, prof)]
+        write_funnel(spark, base, name, [*steps, ("written", rows)], prof)
+        counts[name] = rows
+        write_note(spark, note, progress)
+    write_note(spark, note, progress | {"complete": True})
     return spark.createDataFrame([(n, counts[n]) for n in CONVERTED_TABLES],
                                  "table_name string, rows bigint")
 
 
+def convert_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFrame:
+    """Run the whole conversion for one site and cohort, writing every table (see :func:`convert`)."""
+    return convert(spark, site(spark, root, cohort), converted_dir(spark, root))
+
+
+def convert_normalized_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFrame:
+    """The same for a hospital with numbered visits and separate laboratory tables."""
+    st = NormalizedTables(sources(spark, root), NORMALIZED.with_cohort(cohort))
+    return convert(spark, st, converted_dir(spark, root))
+
+
 _COHORT_SQL = f"""cohort AS (SELECT * FROM patients WHERE PATNO IN (
     SELECT PATNO FROM diagnoses WHERE starts_with(DIAGCODE, '{COHORT}') AND DIAGFG = 'M'
       AND RULEOUTYN IS NOT NULL AND RULEOUTYN <> 'Y'))"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions import midnight, null_far_future, parse_compact_time
 from ..operators.dedupe import asc, dedupe_rows as distinct_rows, first_per_key, first_true
 from ..operators.ids import assign_dense_ids, link_previous, position_in_group
-from ..operators.intervals import KeyPair, attach_on_keys, pick_containing_interval
+from ..operators.intervals import KeyPair, attach_containing_interval, attach_on_keys
+from ..operators.linking import encounter_per_key, visit_source_key
 from ..plans.tables import BUSINESS_KEY
 from . import sqltext as q
 from .common import sources
@@ -71,8 +72,8 @@ def matched_stays(icu_stays: DataFrame, visits: DataFrame) -> DataFrame:
     adm = admissions(visits).select("PATNO", "MEDDEPT", "_vstart", "_vend",
                                     F.col("MEDTIME").alias("visit_medtime"),
                                     F.col("PATFG").alias("visit_patfg"))
-    return pick_containing_interval(
-        stays, adm, point_key=stays.columns, point_time="_sstart",
+    return attach_containing_interval(
+        stays, adm, point_time="_sstart", how="inner",
         keys=[KeyPair("PATNO", "PATNO"), KeyPair("MEDDEPT", "MEDDEPT", null_safe=True)],
         start="_vstart", end="_vend", payload=["visit_medtime", "visit_patfg", "_vstart"],
         prefer="latest", tiebreak=["visit_medtime", "visit_patfg"])
@@ -116,20 +117,49 @@ def attach_visit_detail(spark: SparkSession, root: str) -> DataFrame:
     e = (src.exam_results
          .withColumn("_vt", parse_compact_time("MEDTIME"))
          .withColumn("_at", midnight(parse_compact_time("ORDDATE").cast("date"))))
-    key = ["PATNO", "PATFG", "MEDDEPT", "_vt", "_at"]
-    pts = e.select(*key).where(F.col("_vt").isNotNull() & F.col("PATNO").isNotNull())
-    chosen = pick_containing_interval(
-        pts, stays, point_key=key, point_time="_at",
+    out = attach_containing_interval(
+        e, stays, point_time="_at",
         keys=[KeyPair("PATNO", "PATNO"), KeyPair("PATFG", "PATFG"),
               KeyPair("MEDDEPT", "MEDDEPT", null_safe=True), KeyPair("_vt", "_vt")],
         start="_s", end="_e", payload=["stay_entrtime", "stay_wardno"], prefer="earliest",
         tiebreak=["stay_wardno", "stay_entrtime"])
-    out = attach_on_keys(e, chosen, key, "left")
     return out.select(F.col("PATNO").alias("patno"), F.col("ORDDATE").alias("orddate"),
                       F.col("ORDSEQNO").alias("ordseqno"), F.col("EXAMCODE").alias("examcode"),
                       "stay_entrtime", "stay_wardno")
 
 
+def link_visit_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each laboratory order with the numbered visit that its built key names."""
+    src = sources(spark, root)
+    found = encounter_per_key(src.encounters).select(
+        F.col("visit_source_key").alias("_key"), "matches", "start", F.col("PATFG").alias("_class"))
+    orders = src.lab_orders.withColumn("visit_source_key", visit_source_key())
+    return orders.join(found, F.col("visit_source_key") == F.col("_key"), "left").select(
+        F.col("PATNO").alias("patno"), F.col("PRCPDD").alias("prcpdd"),
+        F.col("PRCPNO").alias("prcpno"), F.col("PRCPHISTNO").alias("prcphistno"),
+        "visit_source_key", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
+        F.col("start").alias("visit_start_datetime"), F.col("_class").alias("visit_source_value"))
+
+
+_KEY_SQL = f"PATNO || ';' || strftime({q.ts('ORDDD')}, '%Y%m%d') || ';' || CRETNO || ';' || INSTCD"
+
+LINK_VISIT_BY_KEY_SQL = f"""
+WITH e AS (SELECT *, {_KEY_SQL} AS k,
+                  CASE WHEN regexp_matches(trim(ORDTM), '^([0-9]{{4}}|[0-9]{{6}})$')
+                       THEN try_strptime(strftime({q.ts('ORDDD')}, '%Y%m%d') || rpad(trim(ORDTM), 6, '0'),
+                                         '%Y%m%d%H%M%S') END AS s
+           FROM (SELECT DISTINCT * FROM encounters)),
+r AS (SELECT *, count(*) OVER (PARTITION BY k) AS n,
+             row_number() OVER (PARTITION BY k ORDER BY s NULLS LAST, PATFG NULLS LAST, PATNO, INSTCD,
+                                ORDDD, ORDTM NULLS LAST, CRETNO, DSCHDD NULLS LAST, DSCHTM NULLS LAST,
+                                ORDDEPTCD NULLS LAST, ORDDRID NULLS LAST) AS i
+      FROM e WHERE k IS NOT NULL)
+SELECT o.PATNO AS patno, PRCPDD AS prcpdd, PRCPNO AS prcpno, PRCPHISTNO AS prcphistno,
+       o.k AS visit_source_key, coalesce(r.n, 0) AS matches, r.s AS visit_start_datetime,
+       r.PATFG AS visit_source_value
+FROM (SELECT *, {_KEY_SQL} AS k FROM lab_orders) o LEFT JOIN r ON o.k = r.k AND r.i = 1"""
+
+
 def link_visit_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Each vital-sign row with the earliest inpatient visit of the patient starting that day."""
     src = sources(spark, root)

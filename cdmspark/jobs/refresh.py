@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ..operators.lineage import materialize
 from ..plans.site import CONVERTED_TABLES, EVENT_TABLES, SiteTables
 from ..profiles import WAREHOUSE
-from ..sources.sinks import read_partition, write_partition
+from ..sources.sinks import read_note, read_partition, write_note, write_partition
 from ..sources.tables import MAIN_TIME, SOURCE_COLUMNS, Deliveries, Sources
-from .conversion import COHORT, converted_dir, finished, mark_finished, write_funnel
+from .conversion import COHORT, converted_dir, progress_path, write_funnel
 
 # Tables made from the masters alone; they hold no patients.
 MASTER_TABLES = ("care_site", "provider", "local_kcd", "local_edi")
@@ -59,9 +59,9 @@ def refresh_site(spark: SparkSession, root: str, delivery: str, cohort: str = CO
     Returns each table's rows before and after.
     """
     profile, base = WAREHOUSE.with_cohort(cohort), converted_dir(spark, root)
-    progress, mark = f"{base}/_progress", "delivery "
-    generation, done = finished(spark, progress, profile)
-    if "_complete" not in done:
+    note = progress_path(base, profile)
+    progress = read_note(spark, note)
+    if progress is None or not progress["complete"]:
         raise ValueError(f"the extracts under {root} have not been converted for this cohort")
 
     def stored(name: str) -> DataFrame:
@@ -69,9 +69,8 @@ def refresh_site(spark: SparkSession, root: str, delivery: str, cohort: str = CO
 
     before = {name: stored(name).count() for name in CONVERTED_TABLES}
     after = dict(before)
-    applied = {name.removeprefix(mark): n for name, n in done.items() if name.startswith(mark)}
-    if delivery not in applied:
-        roots = [root, *sorted(applied, key=applied.get), delivery]
+    if delivery not in progress["deliveries"]:
+        roots = [root, *progress["deliveries"], delivery]
         old, new = Sources(spark, roots[-2]), Sources(spark, delivery)
         patients = concerned_patients(old, new) if same_masters(old, new) else None
         site = SiteTables(Deliveries(spark, roots, patients), profile)
@@ -92,6 +91,7 @@ def refresh_site(spark: SparkSession, root: str, delivery: str, cohort: str = CO
             write_partition(rows, f"{base}/{name}", profile.site, profile.cohort)
             after[name] = stored(name).count()
             write_funnel(spark, base, name, [*steps, ("written", after[name])], profile)
-        mark_finished(spark, progress, profile, generation, mark + delivery, len(applied))
+        progress["deliveries"].append(delivery)
+        write_note(spark, note, progress)
     return spark.createDataFrame([(name, before[name], after[name]) for name in CONVERTED_TABLES],
                                  "table_name string, rows_before bigint, rows bigint")

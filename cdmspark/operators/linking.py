@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import composite_key, parse_compact_date, parse_split_time
+from .dedupe import asc, first_per_key
 from .intervals import KeyPair
 
 
@@ -64,3 +66,37 @@ def effective_care_site_join(events: DataFrame, care_sites: DataFrame, *, depart
     return effective_code_join(events, care_sites, event_code=department, event_date=at,
                                map_code="department_code", payload=tuple(payload),
                                mode="keep_unknown")
+
+
+def visit_source_key(patient: str = "PATNO", day: str = "ORDDD", number: str = "CRETNO",
+                     hospital: str = "INSTCD") -> Column:
+    """The key of a numbered visit: patient, start date, visit number and hospital, joined by
+    ``;``. It is null if a part is missing or the date is none; dates may be written differently."""
+    return composite_key(patient, F.date_format(parse_compact_date(day), "yyyyMMdd"), number, hospital)
+
+
+def encounter_per_key(encounters: DataFrame) -> DataFrame:
+    """One encounter for each ``visit_source_key``, with its ``start`` and the number of different
+    rows that share the key (``matches``).
+
+    The earliest start wins, then the smallest class, then the smallest other columns in order;
+    nulls come last. Encounters without a key are left out.
+    """
+    keyed = (encounters.distinct().withColumn("visit_source_key", visit_source_key())
+             .where(F.col("visit_source_key").isNotNull())
+             .withColumn("start", parse_split_time("ORDDD", "ORDTM")))
+    return first_per_key(keyed, ["visit_source_key"], [*asc("start"), *asc("PATFG")], "matches")
+
+
+def with_encounter_key(events: DataFrame, encounters: DataFrame, start: Column) -> DataFrame:
+    """Events that know their visit by patient, class, start and department only, with its
+    ``visit_source_key``: the smallest of the encounters that agree (a null class or department
+    equals null). Events without such an encounter drop."""
+    own = ["PATNO", "PATFG", "ORDDEPTCD", "_start"]
+    keys = (encounters.withColumn("_start", parse_split_time("ORDDD", "ORDTM"))
+            .groupBy(*own).agg(F.min(visit_source_key()).alias("visit_source_key"))
+            .where(F.col("visit_source_key").isNotNull()))
+    found = link_on_natural_key(events.withColumn("_event_start", start), keys, [
+        KeyPair("PATNO", "PATNO"), KeyPair("_event_start", "_start"),
+        KeyPair("PATFG", "PATFG", null_safe=True), KeyPair("MEDDEPT", "ORDDEPTCD", null_safe=True)])
+    return found.where(F.col("visit_source_key").isNotNull()).drop("_event_start")

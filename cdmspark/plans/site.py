@@ -2,22 +2,40 @@
 
 ``SiteTables`` builds each standardized table on first use from the raw extracts and the
 profile, and memoizes the DataFrame, so tables that depend on the same person, visit or stay
-table share one definition. ``convert_site`` writes the tables in dependency order.
+table share one definition. Each class of site declares the extracts and the tables that every table
+is made of; a conversion writes the tables in the order that follows.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from graphlib import TopologicalSorter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions import parse_compact_time
 from ..operators.lineage import materialize
-from ..profiles import WAREHOUSE, Profile
+from ..operators.linking import encounter_per_key, visit_source_key, with_encounter_key
+from ..profiles import NORMALIZED, WAREHOUSE, Profile
 from ..sources.tables import Sources
+from . import normalized as N
 from . import tables as T
 from . import vocabulary as V
 
 
+class Made(NamedTuple):
+    """What a table is made of: the extracts whose rows become its rows, and earlier tables."""
+
+    extracts: tuple[str, ...]
+    tables: tuple[str, ...] = ()
+
+
+DIMENSIONS = ("person", "visit_occurrence", "visit_detail")
+EVENT_TABLES = ("condition_occurrence", "drug_exposure", "measurement", "procedure_occurrence")
+
+
 class SiteTables:
     """Lazily built standardized tables of one site and cohort.
 
@@ -27,6 +45,21 @@ class SiteTables:
     them without an extra pass.
     """
 
+    made_of = {
+        "care_site": Made(("departments",)),
+        "provider": Made(("staff",), ("care_site",)),
+        "person": Made(("patients",)),
+        "visit_occurrence": Made(("visits",), ("care_site", "provider", "person")),
+        "visit_detail": Made(("icu_stays",), ("care_site", "person", "visit_occurrence")),
+        "local_kcd": Made(("diagnosis_codes",)),
+        "local_edi": Made(("fee_codes",)),
+        "condition_occurrence": Made(("diagnoses",), (*DIMENSIONS, "local_kcd")),
+        "drug_exposure": Made(("order_feed",), (*DIMENSIONS, "local_edi")),
+        "measurement": Made(("exam_results", "vitals"), (*DIMENSIONS, "local_edi")),
+        "procedure_occurrence": Made(("order_feed", "exam_results"), (*DIMENSIONS, "local_edi")),
+        "observation_period": Made(("patients",), ("visit_occurrence", *EVENT_TABLES)),
+    }
+
     def __init__(self, sources: Sources, profile: Profile = WAREHOUSE):
         self.src = sources
         self.profile = profile
@@ -36,6 +69,20 @@ class SiteTables:
     def at(cls, spark: SparkSession, root: str, profile: Profile = WAREHOUSE) -> SiteTables:
         return cls(Sources(spark, root), profile)
 
+    @classmethod
+    def in_order(cls) -> tuple[str, ...]:
+        """The tables, each after those that it is made of."""
+        return tuple(TopologicalSorter({n: m.tables for n, m in cls.made_of.items()}).static_order())
+
+    def extract(self, name: str) -> DataFrame:
+        """An extract as it was delivered."""
+        return self.src.table(name)
+
+    def use(self, name: str, written: DataFrame) -> None:
+        """Build later tables on the written form of ``name``."""
+        self.__dict__[name] = written
+        self._stored.add(name)
+
     @cached_property
     def care_site(self) -> DataFrame:
         return T.build_care_site(self.src.departments, self.profile)
@@ -78,6 +125,11 @@ class SiteTables:
         return T.build_drug_exposure(self.src.order_feed, self.person, self.visit_occurrence,
                                      self.visit_detail, self.local_edi, self.profile)
 
+    @property
+    def dropping_detail(self) -> DataFrame | None:
+        """The stays, if events outside them drop; other profiles need not build them."""
+        return self.visit_detail if self.profile.stay_mode == "drop" else None
+
     def lab_rows(self, numbered: bool) -> DataFrame:
         return T.build_measurement_lab(self.src.exam_results, self.person, self.visit_occurrence,
                                        self.visit_detail, self.local_edi, self.src.concepts,
@@ -85,15 +137,17 @@ class SiteTables:
 
     def vital_rows(self, numbered: bool) -> DataFrame:
         return T.build_measurement_vitals(self.src.vitals, self.person, self.visit_occurrence,
-                                          self.profile, numbered)
+                                          self.profile, numbered, self.dropping_detail)
 
     def order_rows(self, numbered: bool) -> DataFrame:
         return T.build_procedure_orders(self.src.order_feed, self.person, self.visit_occurrence,
-                                        self.local_edi, self.profile, numbered)
+                                        self.local_edi, self.profile, numbered,
+                                        self.dropping_detail)
 
     def exam_rows(self, numbered: bool) -> DataFrame:
         return T.build_procedure_exams(self.src.exam_results, self.person, self.visit_occurrence,
-                                       self.local_edi, self.profile, numbered)
+                                       self.local_edi, self.profile, numbered,
+                                       self.dropping_detail)
 
     @cached_property
     def measurement_lab(self) -> DataFrame:
@@ -127,17 +181,119 @@ class SiteTables:
     def stored(self, name: str) -> DataFrame:
         """An event table written once, for all that read it."""
         if name not in self._stored:
-            self.__dict__[name] = materialize(self.table(name))
-            self._stored.add(name)
+            self.use(name, materialize(self.table(name)))
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
 
-EVENT_TABLES = ("condition_occurrence", "drug_exposure", "measurement", "procedure_occurrence")
+class NumberedSources:
+    """The extracts of one hospital, whose visits are numbered, in the form of the others.
+
+    Visits come from the encounters, one for each key. Diagnoses, orders, results and vital signs
+    take the key of their encounter; rows without one at this hospital are left out.
+    """
+
+    # The column that holds the visit's start in each keyed extract.
+    VISIT_START = {"diagnoses": "MEDTIME", "order_feed": "MEDTIME", "exam_results": "MEDTIME",
+                   "vitals": "ADMTIME"}
+
+    def __init__(self, sources: Sources, hospital: str):
+        self.raw, self.hospital = sources, hospital
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self.table(name)
+
+    def of_hospital(self, name: str) -> DataFrame:
+        return self.raw.table(name).where(F.col("INSTCD") == self.hospital)
+
+    @cached_property
+    def encounter(self) -> DataFrame:
+        return materialize(encounter_per_key(self.of_hospital("encounters")))
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        nothing = F.lit(None).cast("string")
+        return self.encounter.select(
+            "PATNO", "PATFG", F.date_format("start", "yyyyMMddHHmmss").alias("MEDTIME"),
+            F.concat("DSCHDD", F.trim("DSCHTM")).alias("DSCHTIME"),
+            F.col("ORDDEPTCD").alias("MEDDEPT"), F.col("ORDDRID").alias("MEDDR"),
+            nothing.alias("ADMPATH"), nothing.alias("DSCHRSLT"), "visit_source_key")
+
+    def table(self, name: str) -> DataFrame:
+        if name == "visits":
+            return self.visits
+        if name not in self.VISIT_START:
+            return self.raw.table(name)
+        return with_encounter_key(self.raw.table(name), self.of_hospital("encounters"),
+                                  parse_compact_time(self.VISIT_START[name]))
+
 
-# Written tables, in dependency order.
+class NormalizedTables(SiteTables):
+    """A hospital whose visits are numbered and whose laboratory keeps orders, executions, specimen
+    receipts and results apart. Events find their visit by its key."""
+
+    made_of = SiteTables.made_of | {
+        "visit_occurrence": Made(("encounters",), ("care_site", "provider", "person")),
+        "measurement": Made(("lab_results", "vitals"), (*DIMENSIONS, "local_edi")),
+    }
+
+    def __init__(self, sources: Sources, profile: Profile = NORMALIZED):
+        super().__init__(NumberedSources(sources, profile.site), profile)
+
+    def extract(self, name: str) -> DataFrame:
+        return self.src.raw.table(name)
+
+    @cached_property
+    def person(self) -> DataFrame:
+        """The cohort is chosen by all diagnoses, whichever hospital made them."""
+        return T.build_person(self.src.patients, self.src.raw.diagnoses, self.profile)
+
+    @cached_property
+    def measurement(self) -> DataFrame:
+        return T.merge_parts({"specimen": self.specimen_rows, "vitals": self.vital_rows(False)},
+                             "measurement_id", T.MEASUREMENT_ORDER)
+
+    @property
+    def specimen_rows(self) -> DataFrame:
+        """Laboratory results, one for each test of a specimen in its tube."""
+        lab = {name: self.src.of_hospital(name).distinct().withColumnRenamed("INSTCD", "hospital")
+               for name in ("lab_orders", "lab_steps", "lab_results")}
+        start = self.src.encounter.select(F.col("visit_source_key").alias("_key"), "start")
+        orders = (lab["lab_orders"].withColumn("visit_source_key", visit_source_key(hospital="hospital"))
+                  .join(start, F.col("visit_source_key") == F.col("_key"), "left")
+                  .select("hospital", "PATNO", "visit_source_key", F.col("PRCPDD").alias("order_date"),
+                          F.col("PRCPNO").alias("order_no"), F.col("PRCPHISTNO").alias("history_no"),
+                          F.col("PRCPHISTCD").alias("history_flag"),
+                          F.coalesce(F.date_format("start", "yyyyMMddHHmmss"), "ORDDD").alias("MEDTIME")))
+        steps = lab["lab_steps"].withColumnsRenamed({"PRCPDD": "order_date", "EXECPRCPUNIQNO": "exec_no"})
+        executions = steps.where("STEPFG = 'E'").select(
+            "hospital", "order_date", F.col("PRCPNO").alias("order_no"),
+            F.col("PRCPHISTNO").alias("history_no"), "exec_no",
+            F.concat("EXECDD", F.trim("EXECTM")).alias("exec_time"), F.col("TESTRSLTUNIT").alias("unit"))
+        receipts = steps.where("STEPFG = 'R'").select(
+            "hospital", "order_date", "exec_no", F.col("BCNO").alias("barcode"),
+            F.col("TCLSCD").alias("test_class"), F.col("SPCCD").alias("specimen")).distinct()
+        results = lab["lab_results"].select(
+            "hospital", F.col("BCNO").alias("barcode"), F.col("TCLSCD").alias("test_class"),
+            F.col("SPCCD").alias("specimen"), F.col("TESTCD").alias("test_code"),
+            F.col("RSLTFLAG").alias("result_flag"), F.col("RSLTSTAT").alias("status"),
+            F.col("INPTRSLT").alias("result_value"), F.col("REFL").alias("low"), F.col("REFH").alias("high"))
+        opened = F.lit(None).cast("date")
+        tests = results.select("hospital", "test_code", "specimen").distinct().select(
+            "*", opened.alias("valid_from"), opened.alias("valid_to"))
+        test_map = V.build_measurement_edi(tests, V.fee_periods(self.src.fee_codes), self.src.concepts)
+        rows = N.specimen_results(orders, executions, receipts, results, test_map, self.person,
+                                  self.src.concepts, self.profile, N.TUBE_KEY)
+        rows = T.link_visit(rows, self.visit_occurrence, start="_visit_start", profile=self.profile)
+        rows = T.link_stay(rows.withColumn("_order_midnight", F.to_timestamp_ntz("_order_day")),
+                           self.visit_detail, at="_order_midnight",
+                           latest=T.latest_time(self.src.raw.lab_orders, "PRCPDD"), profile=self.profile)
+        return rows.select(*N.MEASURED_COLUMNS, "visit_detail_id")
+
+
+# Written tables of every site, in dependency order.
 CONVERTED_TABLES = ("care_site", "provider", "person", "visit_occurrence", "visit_detail",
                     "local_kcd", "local_edi", "condition_occurrence", "drug_exposure",
                     "measurement", "procedure_occurrence", "observation_period")

@@ -23,8 +23,7 @@ from ..functions import (classify_by_keyword, decode_resident_number,
                          value_concept)
 from ..operators.dedupe import asc, desc_number, desc_time, first_per_key
 from ..operators.ids import assign_dense_ids, link_previous
-from ..operators.intervals import KeyPair, pick_containing_interval
-from ..operators.lineage import materialize
+from ..operators.intervals import KeyPair, attach_containing_interval
 from ..operators.linking import in_person, link_on_natural_key, resolve_person, visit_key_table
 from ..operators.mapping import effective_code_join, resolve_unit
 from ..profiles import WAREHOUSE, Profile
@@ -145,7 +144,11 @@ def build_person(patients: DataFrame, diagnoses: DataFrame,
 
 def build_visit_occurrence(visits: DataFrame, person: DataFrame, care_site: DataFrame,
                            provider: DataFrame, profile: Profile = WAREHOUSE) -> DataFrame:
-    """Visits of cohort patients up to the cutoff, with concepts, links and the previous visit."""
+    """Visits of cohort patients up to the cutoff, with concepts, links and the previous visit.
+
+    Visits known by a built key keep it as ``visit_source_key``.
+    """
+    key = ["visit_source_key"] if profile.visit_link == "key" else []
     v = visits.distinct().withColumn("_start", parse_compact_time("MEDTIME"))
     v = v.where(F.col("_start").isNotNull() & (F.col("_start") <= profile.cutoff_ts()))
     v = resolve_person(v, person)
@@ -170,15 +173,15 @@ def build_visit_occurrence(visits: DataFrame, person: DataFrame, care_site: Data
         F.col("MEDDEPT").alias("department_code"),
         F.col("MEDTIME").alias("_medtime"), F.col("DSCHTIME").alias("_dschtime"),
         F.col("MEDDR").alias("_meddr"), F.col("ADMPATH").alias("_admpath"),
-        F.col("DSCHRSLT").alias("_dschrslt"),
+        F.col("DSCHRSLT").alias("_dschrslt"), *key,
     )
     order = [_nf(c) for c in ("person_source_value", "visit_start_datetime", "visit_source_value",
                               "department_code", "_medtime", "_dschtime", "_meddr", "_admpath",
-                              "_dschrslt")]
+                              "_dschrslt", *key)]
     out = assign_dense_ids(out, order, "visit_occurrence_id")
     out = link_previous(out, "visit_occurrence_id", "person_source_value",
                         {"preceding_visit_occurrence_id": "visit_occurrence_id"})
-    return out.select(*VISIT_COLUMNS)
+    return out.select(*VISIT_COLUMNS, *key)
 
 
 VISIT_COLUMNS = ("visit_occurrence_id", "person_id", "person_source_value", "visit_concept_id",
@@ -202,8 +205,8 @@ def place_stays(stays: DataFrame, visits: DataFrame, *, stay_time: str = "_start
     """Give each distinct stay the latest-starting admission (inpatient or emergency) of the same
     patient and department (null equals null) that contains its start; unmatched stays drop."""
     admissions = visits.where(F.col("visit_concept_id").isin(C.VISIT_INPATIENT, C.VISIT_EMERGENCY))
-    return pick_containing_interval(
-        stays, admissions, point_key=stays.columns, point_time=stay_time,
+    return attach_containing_interval(
+        stays, admissions, point_time=stay_time, how="inner",
         keys=[KeyPair(*person_key), KeyPair(*department_key, null_safe=True)],
         start="visit_start_datetime", end="visit_end_datetime",
         payload=list(payload), prefer="latest", tiebreak=["visit_occurrence_id"])
@@ -246,40 +249,57 @@ DETAIL_COLUMNS = ("visit_detail_id", "person_id", "person_source_value", "visit_
 # --------------------------------------------------------------------------- shared enrichment
 
 
-def natural_visit_keys(visit_occurrence: DataFrame) -> DataFrame:
-    return visit_key_table(
-        visit_occurrence,
-        ["person_source_value", "visit_source_value", "visit_start_datetime", "department_code"],
-        ["visit_occurrence_id", "visit_end_datetime"])
-
-
 def link_visit(events: DataFrame, visit_occurrence: DataFrame, *, start: str,
-               patno: str = "PATNO", patfg: str = "PATFG", dept: str = "MEDDEPT") -> DataFrame:
-    """Left-link events to the visit with the same patient, class, start time and department
-    (null department equals null); adds ``visit_occurrence_id`` and ``visit_end_datetime``."""
-    return link_on_natural_key(events, natural_visit_keys(visit_occurrence), [
-        KeyPair(patno, "person_source_value"), KeyPair(patfg, "visit_source_value"),
-        KeyPair(start, "visit_start_datetime"), KeyPair(dept, "department_code", null_safe=True)])
+               profile: Profile = WAREHOUSE) -> DataFrame:
+    """Left-link events to their visit; adds ``visit_occurrence_id`` and ``visit_end_datetime``.
 
+    A profile with natural keys compares patient, class, start time and department (null
+    department equals null); one with built keys compares ``visit_source_key``.
+    """
+    if profile.visit_link == "key":
+        pairs = [KeyPair("visit_source_key", "visit_source_key")]
+    else:
+        pairs = [KeyPair("PATNO", "person_source_value"), KeyPair("PATFG", "visit_source_value"),
+                 KeyPair(start, "visit_start_datetime"),
+                 KeyPair("MEDDEPT", "department_code", null_safe=True)]
+    visits = visit_key_table(visit_occurrence, [p.interval for p in pairs],
+                             ["visit_occurrence_id", "visit_end_datetime"])
+    return link_on_natural_key(events, visits, pairs)
 
-def link_stay(events: DataFrame, visit_detail: DataFrame, *, at: str) -> DataFrame:
+
+def link_stay(events: DataFrame, visit_detail: DataFrame, *, at: str, latest: Column,
+              profile: Profile = WAREHOUSE) -> DataFrame:
     """Add ``visit_detail_id``: the earliest-starting stay of the event's visit containing ``at``.
 
-    Events without a visit skip the join (they would all share one null key). The events are
-    written first, as three branches of the plan read them.
+    Without such a stay it is null; when the profile drops such events, they remain only if their
+    visit has no stays at all. ``latest`` is a time that no ``at`` exceeds.
     """
-    events = materialize(events)
-    linked = events.where(F.col("visit_occurrence_id").isNotNull())
-    unlinked = events.where(F.col("visit_occurrence_id").isNull())
-    pts = linked.select("visit_occurrence_id", F.col(at).alias("_stay_at"))
-    stays = pick_containing_interval(
-        pts, visit_detail, point_key=["visit_occurrence_id", "_stay_at"], point_time="_stay_at",
+    linked = attach_containing_interval(
+        events, visit_detail, point_time=at,
         keys=[KeyPair("visit_occurrence_id", "visit_occurrence_id")],
         start="visit_detail_start_datetime", end="visit_detail_end_datetime",
-        payload=["visit_detail_id"], prefer="earliest", tiebreak=["visit_detail_id"])
-    stays = stays.withColumnRenamed("_stay_at", at)
-    return (linked.join(stays, ["visit_occurrence_id", at], "left")
-            .unionByName(unlinked.withColumn("visit_detail_id", F.lit(None).cast("long"))))
+        payload=["visit_detail_id"], prefer="earliest", tiebreak=["visit_detail_id"],
+        latest=latest)
+    if profile.stay_mode != "drop":
+        return linked
+    stays = visit_detail.select(F.col("visit_occurrence_id").alias("_with_stays")).distinct()
+    return (linked.join(stays, F.col("visit_occurrence_id") == F.col("_with_stays"), "left")
+            .where(F.col("visit_detail_id").isNotNull() | F.col("_with_stays").isNull())
+            .drop("_with_stays"))
+
+
+def within_stays(events: DataFrame, visit_detail: DataFrame | None, *, at: str, latest: Column,
+                 profile: Profile) -> DataFrame:
+    """The events that the profile's stay mode leaves, for tables that name no stay."""
+    if profile.stay_mode != "drop":
+        return events
+    return link_stay(events, visit_detail, at=at, latest=latest, profile=profile).drop(
+        "visit_detail_id")
+
+
+def latest_time(feed: DataFrame, column: str) -> Column:
+    """The latest time in a raw column, as a scalar."""
+    return feed.select(F.max(parse_compact_time(column))).scalar()
 
 
 def _numbered(rows: DataFrame, order: list[str], columns: Sequence[str],
@@ -310,8 +330,8 @@ def build_condition_occurrence(diagnoses: DataFrame, person: DataFrame,
     d = effective_code_join(d, local_kcd, event_code="DIAGCODE",
                             event_date=F.to_date("_visit_start"), map_code="diagcode",
                             payload=("concept_id",), mode=profile.code_mode)
-    d = link_visit(d, visit_occurrence, start="_visit_start")
-    d = link_stay(d, visit_detail, at="_visit_start")
+    d = link_visit(d, visit_occurrence, start="_visit_start", profile=profile)
+    d = link_stay(d, visit_detail, at="_visit_start", latest=profile.cutoff_ts(), profile=profile)
     out = d.select(
         "person_id",
         F.col("PATNO").alias("person_source_value"),
@@ -383,8 +403,9 @@ def build_drug_exposure(order_feed: DataFrame, person: DataFrame, visit_occurren
     """Live drug orders with mapped concept, supply end, quantity, visit and stay."""
     o = drug_exposure_steps(order_feed, person, local_edi, profile)[-1][1]
     o = o.withColumn("_start", midnight("_order_day"))
-    o = link_visit(o, visit_occurrence, start="_visit_start")
-    o = link_stay(o, visit_detail, at="_start")
+    o = link_visit(o, visit_occurrence, start="_visit_start", profile=profile)
+    o = link_stay(o, visit_detail, at="_start", latest=latest_time(order_feed, "ORDDATE"),
+                  profile=profile)
     days = to_whole_number("DAY")
     out = o.select(
         "person_id",
@@ -481,8 +502,10 @@ def build_measurement_lab(exam_results: DataFrame, person: DataFrame,
     e = lab_measurement_rows(exam_results, person, local_edi, profile)
     e = e.withColumn("_when", lab_values(e)["measurement_datetime"])
     e = resolve_unit(e, "RSLTUNIT", concepts)
-    e = link_visit(e, visit_occurrence, start="_visit_start")
-    e = _lab_stay(e, visit_detail)
+    e = link_visit(e, visit_occurrence, start="_visit_start", profile=profile)
+    e = link_stay(e.withColumn("_order_midnight", midnight("_order_day")), visit_detail,
+                  at="_order_midnight", latest=latest_time(exam_results, "ORDDATE"),
+                  profile=profile)
     out = e.select(
         "person_id",
         F.col("PATNO").alias("person_source_value"),
@@ -508,11 +531,6 @@ def build_measurement_lab(exam_results: DataFrame, person: DataFrame,
     return _numbered(out, order, LAB_COLUMNS, numbered)
 
 
-def _lab_stay(e: DataFrame, visit_detail: DataFrame) -> DataFrame:
-    e = e.withColumn("_order_midnight", midnight("_order_day"))
-    return link_stay(e, visit_detail, at="_order_midnight")
-
-
 LAB_COLUMNS = ("measurement_id", "person_id", "person_source_value", "measurement_concept_id",
                "measurement_datetime", "measurement_type_concept_id", "operator_concept_id",
                "value_as_number", "value_as_concept_id", "unit_concept_id", "range_low",
@@ -521,12 +539,14 @@ LAB_COLUMNS = ("measurement_id", "person_id", "person_source_value", "measuremen
 
 
 def build_measurement_vitals(vitals: DataFrame, person: DataFrame, visit_occurrence: DataFrame,
-                             profile: Profile = WAREHOUSE, numbered: bool = True) -> DataFrame:
+                             profile: Profile = WAREHOUSE, numbered: bool = True,
+                             visit_detail: DataFrame | None = None) -> DataFrame:
     """Each charted row of vital signs as up to nine measurements with fixed concept and unit."""
     v = vitals.distinct().withColumn("_rec", parse_compact_time("RECTIME"))
     v = v.where(F.col("_rec").isNotNull() & (F.col("_rec") <= profile.cutoff_ts()))
     v = resolve_person(v, person).withColumn("_adm", parse_compact_time("ADMTIME"))
-    v = link_visit(v, visit_occurrence, start="_adm")
+    v = link_visit(v, visit_occurrence, start="_adm", profile=profile)
+    v = within_stays(v, visit_detail, at="_rec", latest=profile.cutoff_ts(), profile=profile)
     ids = ["person_id", "PATNO", "ADMTIME", "RECTIME", "MEDDEPT", "PATFG", "_rec",
            "visit_occurrence_id"]
     long = v.unpivot(ids, [name for name, _, _ in C.VITALS], "vital", "raw")
@@ -570,7 +590,8 @@ def treatment_orders(order_feed: DataFrame) -> DataFrame:
 
 def build_procedure_orders(order_feed: DataFrame, person: DataFrame, visit_occurrence: DataFrame,
                            local_edi: DataFrame, profile: Profile = WAREHOUSE,
-                           numbered: bool = True) -> DataFrame:
+                           numbered: bool = True, visit_detail: DataFrame | None = None
+                           ) -> DataFrame:
     """Treatment orders dated by operation, else execution, else order date."""
     o = _cohort_events(treatment_orders(order_feed), person, profile)
     o = o.withColumn("_order_day", parse_compact_date("ORDDATE"))
@@ -589,7 +610,9 @@ def build_procedure_orders(order_feed: DataFrame, person: DataFrame, visit_occur
                      F.when(op.isNotNull(), F.lit("operation"))
                      .when(ex.isNotNull(), F.lit("execution"))
                      .when(od.isNotNull(), F.lit("order"))))
-    o = link_visit(o, visit_occurrence, start="_visit_start")
+    o = link_visit(o, visit_occurrence, start="_visit_start", profile=profile)
+    o = within_stays(o.withColumn("_order_midnight", od), visit_detail, at="_order_midnight",
+                     latest=latest_time(order_feed, "ORDDATE"), profile=profile)
     out = o.select(
         "person_id",
         F.col("PATNO").alias("person_source_value"),
@@ -616,7 +639,8 @@ PROCEDURE_ORDER_COLUMNS = ("procedure_occurrence_id", "person_id", "person_sourc
 
 def build_procedure_exams(exam_results: DataFrame, person: DataFrame, visit_occurrence: DataFrame,
                           local_edi: DataFrame, profile: Profile = WAREHOUSE,
-                          numbered: bool = True) -> DataFrame:
+                          numbered: bool = True, visit_detail: DataFrame | None = None
+                          ) -> DataFrame:
     """Non-lab exam results with findings text and conclusion, dated by read time."""
     e = _cohort_events(other_exam_results(exam_results), person, profile)
     e = e.withColumn("_order_day", parse_compact_date("ORDDATE"))
@@ -636,7 +660,9 @@ def build_procedure_exams(exam_results: DataFrame, person: DataFrame, visit_occu
                      F.when(rd.isNotNull(), F.lit("read"))
                      .when(ex.isNotNull(), F.lit("execution"))
                      .when(od.isNotNull(), F.lit("order"))))
-    e = link_visit(e, visit_occurrence, start="_visit_start")
+    e = link_visit(e, visit_occurrence, start="_visit_start", profile=profile)
+    e = within_stays(e.withColumn("_order_midnight", od), visit_detail, at="_order_midnight",
+                     latest=latest_time(exam_results, "ORDDATE"), profile=profile)
     out = e.select(
         "person_id",
         F.col("PATNO").alias("person_source_value"),
@@ -677,9 +703,11 @@ def merge_parts(parts: dict[str, DataFrame], id_col: str, order: list[str]) -> D
 
 
 def merge_measurement(lab: DataFrame, vitals: DataFrame) -> DataFrame:
-    return merge_parts({"lab": lab, "vitals": vitals}, "measurement_id",
-                       ["person_source_value", "measurement_datetime", "part",
-                        "measurement_concept_id", "value_source_value"])
+    return merge_parts({"lab": lab, "vitals": vitals}, "measurement_id", MEASUREMENT_ORDER)
+
+
+MEASUREMENT_ORDER = ["person_source_value", "measurement_datetime", "part",
+                     "measurement_concept_id", "value_source_value"]
 
 
 def merge_procedure(orders: DataFrame, exams: DataFrame) -> DataFrame:

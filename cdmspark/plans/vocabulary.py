@@ -183,6 +183,14 @@ def build_drug_edi(drug_master: DataFrame, concepts: DataFrame,
     return attach_atc(out, drug_list) if drug_list is not None else out
 
 
+def fee_periods(fee_codes: DataFrame) -> DataFrame:
+    """The fee master as ``order_code``, ``edi_code``, ``valid_from`` and ``valid_to``."""
+    valid_from, valid_to = validity("FROMDATE", "TODATE")
+    return fee_codes.select(F.col("SUGACODE").alias("order_code"),
+                            F.col("INSEDICODE").alias("edi_code"),
+                            valid_from.alias("valid_from"), valid_to.alias("valid_to"))
+
+
 def build_measurement_edi(tests: DataFrame, fees: DataFrame, concepts: DataFrame) -> DataFrame:
     """Dated map per test, specimen and hospital to billing code and concept.
 

@@ -21,6 +21,10 @@ class Profile:
     ``site_postcode``: postcode prefix of the hospital, for its location.
     ``drug_end_offset``: days added to start + supply days to get the drug end date.
     ``code_mode``: how dated code maps treat unknown and uncovered codes.
+    ``visit_link``: events find their visit by ``natural`` key (patient, class, start and
+    department) or by a composite ``key`` that both sides carry.
+    ``stay_mode``: an event outside all stays of its visit is ``keep``-ed or ``drop``-ped; visits
+    without stays keep their events either way.
     """
 
     site: str = "warehouse"
@@ -31,6 +35,8 @@ class Profile:
     code_mode: str = "keep_unknown"
     kcd_delimiter: str = "-"
     exam_placeholder: str = "L9999"
+    visit_link: str = "natural"
+    stay_mode: str = "keep"
 
     @property
     def cohort(self) -> str:
@@ -44,3 +50,5 @@ class Profile:
 
 
 WAREHOUSE = Profile()
+# A hospital with numbered visits and separate laboratory tables, known by its code.
+NORMALIZED = Profile(site="031", visit_link="key", stay_mode="drop")

@@ -1,12 +1,14 @@
 """Writing standardized tables: one Parquet table per name, partitioned by site and cohort.
 
-A rerun replaces only its own ``site``/``cohort`` partition (dynamic partition overwrite), so
-several sites and cohorts share one table folder. Reads back use the written schema, so text
-codes such as a site ``031`` stay text.
+Each ``site=.../cohort=...`` folder is a table of its own with two version folders, of which a note
+names the current one, so a rerun replaces only its own partition. Read them with
+:func:`read_partition`. Site codes are never parsed, so ``031`` stays text.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +18,78 @@ from pyspark.sql.types import StructType
 # Quotes in a field are doubled, and blanks around a value belong to it.
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
               "ignoreTrailingWhiteSpace": False}
+CURRENT = "current.json"  # the note that names a table's current version and its schema
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def write_partition(df: DataFrame, path: str, site: str, cohort: str) -> None:
-    """Overwrite the ``site``/``cohort`` partition of the table at ``path`` with ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Replace the small JSON file at ``path`` at once: readers see the old or the new one."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target, fresh = fs.Path(path), fs.Path(f"{path}.{uuid.uuid4().hex}")
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    out = fresh.getFileSystem(settings).create(fresh)
+    out.write(bytearray(json.dumps(note).encode()))
+    out.close()
+    rename = getattr(fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    fs.FileContext.getFileContext(target.toUri(), settings).rename(fresh, target, how)
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The note at ``path``, or nothing where none has been written."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return None
+    stream = files.open(target)
     try:
-        (df.withColumn("site", F.lit(site)).withColumn("cohort", F.lit(cohort))
-         .write.mode("overwrite").partitionBy("site", "cohort").parquet(path))
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        stream.close()
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` and return the written rows.
+
+    The rows go to whichever of two version folders is not current; then a note is switched over
+    to it. A reader so never sees half a rewrite, a stopped write changes nothing, and one earlier
+    version stays for those who still read it. ``df`` may read the current version. The note holds
+    the schema, so a table without rows keeps its columns.
+    """
+    spark = df.sparkSession
+    current = read_note(spark, f"{path}/{CURRENT}") or {}
+    version = "version_b" if current.get("version") == "version_a" else "version_a"
+    df.write.mode("overwrite").parquet(f"{path}/{version}")
+    write_note(spark, f"{path}/{CURRENT}", {"version": version, "schema": df.schema.jsonValue()})
+    return spark.read.schema(df.schema).parquet(f"{path}/{version}")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table at ``path``, or nothing where none has been written."""
+    note = read_note(spark, f"{path}/{CURRENT}")
+    if note is None:
+        return None
+    return (spark.read.schema(StructType.fromJson(note["schema"]))
+            .parquet(f"{path}/{note['version']}"))
+
+
+def partition_path(path: str, site: str, cohort: str) -> str:
+    return f"{path}/site={site}/cohort={cohort}"
+
+
+def write_partition(df: DataFrame, path: str, site: str, cohort: str) -> DataFrame:
+    """Replace the rows of one site and cohort in the table at ``path``; returns them as written."""
+    return write_version(df, partition_path(path, site, cohort))
 
 
 def read_partition(spark: SparkSession, path: str, site: str, cohort: str) -> DataFrame:
-    """The rows of one partition, without the partition columns (pruned at the scan)."""
-    return (spark.read.parquet(path)
-            .where((F.col("site") == site) & (F.col("cohort") == cohort))
-            .drop("site", "cohort"))
+    """The rows of one site and cohort."""
+    found = read_version(spark, partition_path(path, site, cohort))
+    if found is None:
+        raise ValueError(f"{path} holds no rows of site {site} and cohort {cohort}")
+    return found
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -37,6 +37,18 @@ SOURCE_COLUMNS: dict[str, tuple[str, ...]] = {
     "fee_codes": ("SUGACODE", "INSEDICODE", "ORDNAME", "FROMDATE", "TODATE"),
 }
 
+# Extracts of hospitals that number their visits and keep laboratory orders, steps and results apart.
+NUMBERED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "encounters": ("PATNO", "INSTCD", "ORDDD", "ORDTM", "CRETNO", "PATFG", "DSCHDD", "DSCHTM",
+                   "ORDDEPTCD", "ORDDRID"),
+    "lab_orders": ("PATNO", "INSTCD", "PRCPDD", "PRCPNO", "PRCPHISTNO", "PRCPHISTCD", "ORDDD",
+                   "CRETNO", "ORDDEPTCD", "ORDDRID", "PRCPCD", "PRCPNM"),
+    "lab_steps": ("INSTCD", "STEPFG", "PRCPDD", "EXECPRCPUNIQNO", "PRCPNO", "PRCPHISTNO", "EXECDD",
+                  "EXECTM", "TESTRSLTUNIT", "BCNO", "TCLSCD", "SPCCD"),
+    "lab_results": ("INSTCD", "BCNO", "TCLSCD", "SPCCD", "TESTCD", "RSLTFLAG", "RSLTSTAT",
+                    "INPTRSLT", "REFL", "REFH", "SPCACPTDT", "LASTREPTDT"),
+}
+
 # The main time of each event extract: a row whose main time does not parse is unusable.
 MAIN_TIME = {
     "patients": None,
@@ -70,7 +82,7 @@ def text_schema(columns: tuple[str, ...] | list[str]) -> T.StructType:
 def source_schema(name: str) -> T.StructType:
     if name == "concepts":
         return CONCEPT_SCHEMA
-    return text_schema(SOURCE_COLUMNS[name])
+    return text_schema(SOURCE_COLUMNS.get(name) or NUMBERED_COLUMNS[name])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -91,7 +103,7 @@ class Sources:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or (name not in SOURCE_COLUMNS and name != "concepts"):
+        if name not in (*SOURCE_COLUMNS, *NUMBERED_COLUMNS, "concepts"):
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = self.read(name)

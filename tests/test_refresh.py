@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cdmspark.jobs.conversion import convert_site, converted_dir
 from cdmspark.jobs.refresh import IDS, refresh_site
 from cdmspark.plans.site import CONVERTED_TABLES
+from cdmspark.sources.sinks import read_partition
 from cdmspark.sources.tables import MAIN_TIME, SOURCE_COLUMNS, Sources
 
 from .conftest import ODD, rows_of
@@ -17,7 +18,8 @@ LINKS = {"person_id": "person", "visit_occurrence_id": "visit_occurrence",
 
 
 def tables(spark, root):
-    return {t: spark.read.parquet(f"{converted_dir(spark, root)}/{t}") for t in CONVERTED_TABLES}
+    return {t: read_partition(spark, f"{converted_dir(spark, root)}/{t}", "warehouse", "A9380")
+            for t in CONVERTED_TABLES}
 
 
 def deliver(src, path, keep, masters=None):

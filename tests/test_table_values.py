@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from cdmspark.plans.site import SiteTables
-from cdmspark.sources.tables import SOURCE_COLUMNS, source_schema
+
+from .helpers import extracts
 
 VISIT = {"PATNO": "p1", "PATFG": "I", "MEDTIME": "20200101100000", "MEDDEPT": "IM"}
 STAY = {"PATNO": "p1", "MEDDEPT": "IM", "DELYN": "N"}
@@ -64,12 +65,7 @@ ROWS = {
 
 @pytest.fixture(scope="module")
 def site(spark):
-    tables = {}
-    for name in [*SOURCE_COLUMNS, "concepts"]:
-        schema = source_schema(name)
-        rows = [tuple(r.get(c) for c in schema.fieldNames()) for r in ROWS[name]]
-        tables[name] = spark.createDataFrame(rows, schema)
-    return SiteTables(SimpleNamespace(**tables))
+    return SiteTables(SimpleNamespace(**extracts(spark, ROWS)))
 
 
 def values(df, *columns):
