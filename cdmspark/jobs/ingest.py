@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.ingest import ingest_table, split_orders
-from .common import output_dir, sources
+from .common import source_dir, sources
 
 INGESTED = ("patients", "visits", "icu_stays", "diagnoses", "order_feed", "exam_results",
             "vitals")
@@ -14,7 +14,7 @@ INGESTED = ("patients", "visits", "icu_stays", "diagnoses", "order_feed", "exam_
 def ingest_source_tables(spark: SparkSession, root: str) -> DataFrame:
     """Per extract: rows read, kept and quarantined, and null-token cells."""
     src = sources(spark, root)
-    base = output_dir(spark, "ingest")
+    base = source_dir(spark, "ingest", root)
     rows = [ingest_table(src.table(t), t, f"{base}/kept/{t}", f"{base}/quarantine/{t}")
             for t in INGESTED]
     return spark.createDataFrame(
@@ -27,7 +27,7 @@ def ingest_source_tables(spark: SparkSession, root: str) -> DataFrame:
 def split_order_feed(spark: SparkSession, root: str) -> DataFrame:
     """Rows written to each of the drug, exam and other folders of the order feed."""
     counts = split_orders(sources(spark, root).order_feed,
-                          f"{output_dir(spark, 'ingest')}/order_split")
+                          f"{source_dir(spark, 'ingest', root)}/order_split")
     return spark.createDataFrame([(p, int(counts[p])) for p in ("drug", "exam", "other")],
                                  "part string, rows bigint")
 

@@ -16,6 +16,7 @@ from ..operators.dedupe import asc, dedupe_rows as distinct_rows, first_per_key,
 from ..operators.ids import assign_dense_ids, link_previous, position_in_group
 from ..operators.intervals import KeyPair, attach_containing_interval, attach_on_keys
 from ..operators.linking import encounter_per_key, visit_source_key
+from ..operators.skew import spread_join
 from ..plans.tables import BUSINESS_KEY
 from . import sqltext as q
 from .common import sources
@@ -254,7 +255,7 @@ def roster_drug_orders(spark: SparkSession, root: str, top: int = 10) -> DataFra
              .orderBy(F.col("_n").desc(), F.col("ORDCODE").asc()).limit(top)
              .select("ORDCODE"))
     listed = med.join(F.broadcast(drugs), "ORDCODE", "left_semi")
-    out = listed.join(roster, "PATNO", "inner")
+    out = spread_join(listed, roster, "PATNO")
     return out.select(F.col("PATNO").alias("patno"), "admission_date",
                       F.col("ORDDATE").alias("orddate"), F.col("ORDCODE").alias("ordcode"),
                       F.col("DAY").alias("day"))

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import parse_compact_time, to_number
+from ..operators.ids import running_total
 from ..operators.lineage import materialize
 from ..plans import quality as Q
 from ..plans.site import EVENT_TABLES
+from ..profiles import WAREHOUSE
+from ..sources.sinks import append_run, read_runs, read_version, write_version
 from . import sqltext as q
-from .common import output_dir, site, sources, table_exists
+from .common import output_dir, site, source_dir, sources
 
 RUN_YEAR = 2024
+HISTORY_SCHEMA = StructType([*Q.RESULT_SCHEMA, StructField("cohort", StringType()),
+                             StructField("run_id", StringType())])
 
 
 def _rate_sql(inner: str) -> str:
@@ -92,8 +98,9 @@ CHECK_PERSON_REFERENCE_SQL = _rate_sql(" UNION ALL ".join(
     for t in ("diagnoses", "exam_results", "order_feed")))
 
 
-def converted_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    st = site(spark, root)
+def converted_tables(spark: SparkSession, root: str, cohort: str | None = None
+                     ) -> dict[str, DataFrame]:
+    st = site(spark, root, cohort)
     return {
         "person": st.person, "visit_occurrence": st.visit_occurrence,
         **{name: st.stored(name) for name in EVENT_TABLES},
@@ -103,52 +110,58 @@ def converted_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def run_quality_rules(spark: SparkSession, root: str, run_year: int = RUN_YEAR,
                       tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The fifty numbered rules over the converted cohort tables, stored in the catalogue."""
+    """The fifty numbered rules over the converted cohort tables, stored in the site's catalogue."""
     result = materialize(Q.run_quality_rules(tables or converted_tables(spark, root), run_year))
-    store_results(spark, result)
+    store_results(result, f"{source_dir(spark, 'quality', root)}/rule_catalogue")
     return result
 
 
-def _catalogue(spark: SparkSession) -> DataFrame:
-    ids = [r.rule_id for r in Q.QUALITY_RULES]
-    return spark.createDataFrame([(i, None, None, None) for i in ids], Q.RESULT_SCHEMA)
-
-
-def store_results(spark: SparkSession, results: DataFrame, path: str | None = None
-                  ) -> DataFrame:
-    """Upsert results into the rule catalogue table, rewriting only the rules they touch.
+def store_results(results: DataFrame, path: str) -> DataFrame:
+    """Replace the metrics of the rules in ``results`` in the rule catalogue at ``path``.
 
-    The catalogue is partitioned by rule id and written with dynamic partition overwrite, so an
-    update replaces just the partitions of updated rules and the rest stay as they are. Applying
-    the same results again rewrites the same values.
+    A new catalogue lists every rule without metrics. Results for ids that it lacks are ignored,
+    and storing the same results again changes nothing.
     """
-    path = path or f"{output_dir(spark, 'quality')}/rule_catalogue"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if not table_exists(spark, path):
-            _catalogue(spark).write.mode("overwrite").partitionBy("rule_id").parquet(path)
-        current = spark.read.parquet(path).select(*Q.RESULT_SCHEMA.fieldNames())
-        touched = current.join(results.select("rule_id"), "rule_id", "left_semi")
-        update = materialize(Q.upsert_results(touched, results))
-        update.write.mode("overwrite").partitionBy("rule_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path).select(*Q.RESULT_SCHEMA.fieldNames())
+    spark = results.sparkSession
+    held = read_version(spark, path)
+    if held is None:
+        held = spark.createDataFrame([(r.rule_id, None, None, None) for r in Q.QUALITY_RULES],
+                                     Q.RESULT_SCHEMA)
+    return write_version(Q.upsert_results(held, results), path)
 
 
 def store_qc_results(spark: SparkSession, root: str) -> DataFrame:
-    """The rule catalogue after upserting the first twenty-five rule results and one unknown id.
+    """The rule catalogue after storing the first twenty-five rule results and one unknown id.
 
     Works on a catalogue table of its own (a fresh one per run), starting from null metrics,
-    and applies the results twice: the second application leaves the table as it was.
+    and stores the results twice: the second time leaves the table as it was.
     """
     results = materialize(Q.run_quality_rules(converted_tables(spark, root), RUN_YEAR))
     results = results.where(F.col("rule_id") <= "DQ_0025").unionByName(
         spark.createDataFrame([("DQ_9999", 1, None, None)], Q.RESULT_SCHEMA))
     path = f"{output_dir(spark, 'quality', fresh=True)}/rule_catalogue"
-    store_results(spark, results, path)
-    return store_results(spark, results, path)
+    store_results(results, path)
+    return store_results(results, path)
+
+
+def history_dir(spark: SparkSession, root: str) -> str:
+    return f"{source_dir(spark, 'quality', root)}/history"
+
+
+def record_quality(spark: SparkSession, root: str, run_id: str, cohort: str,
+                   results: DataFrame) -> DataFrame:
+    """Keep the results of :func:`run_quality_rules` for a cohort in the site's history as those of
+    ``run_id``; recorded again, the run replaces its own results only."""
+    return append_run(results.withColumn("cohort", F.lit(cohort)), history_dir(spark, root), run_id)
+
+
+def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """The results of all recorded runs, with the change of each rule's error rate since the run
+    before."""
+    history = read_runs(spark, history_dir(spark, root), HISTORY_SCHEMA)
+    before = F.lag("error_rate").over(Window.partitionBy("rule_id").orderBy("run_id"))
+    return history.select("run_id", "cohort", "rule_id", "error_count", "row_count", "error_rate",
+                          (F.col("error_rate") - before).alias("rate_change"))
 
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +210,41 @@ def reconcile_monthly(spark: SparkSession, root: str) -> DataFrame:
                     .alias("patient_ratio"))
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def quartiles(long: DataFrame) -> DataFrame:
+    """``(column_name, _q)`` with the exact quartiles of each column's numbers, interpolated.
+
+    Equal numbers are counted first; the counts are sorted by ranges of columns and numbers, and only
+    the rows at the wanted ranks are read. No task holds the numbers of a whole column.
+    """
+    counted = (long.where(F.col("_num").isNotNull()).groupBy("column_name", "_num")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    ranked = running_total(counted, ["column_name", "_num"], "_n", "_before")
+    columns = ranked.groupBy("column_name").agg(F.min("_before").alias("_first"),
+                                                F.sum("_n").alias("_rows"))
+    wanted = (columns.select("*", F.explode(F.array(*map(F.lit, QUARTILES))).alias("_share"))
+              .select("column_name", "_first", "_share",
+                      (F.col("_share") * (F.col("_rows") - 1)).alias("_rank")))
+    # Three rows for each column of a table.
+    at = ranked.join(F.broadcast(wanted), "column_name").withColumn(
+        "_from", F.col("_before") - F.col("_first"))
+    low, high = F.floor("_rank"), F.ceil("_rank")
+
+    def number(rank: Column) -> Column:
+        held = (F.col("_from") <= rank) & (rank < F.col("_from") + F.col("_n"))
+        return F.max(F.when(held, F.col("_num")))
+
+    found = (at.where((F.col("_from") <= high) & (low < F.col("_from") + F.col("_n")))
+             .groupBy("column_name", "_share", "_rank")
+             .agg(number(low).alias("_low"), number(high).alias("_high")))
+    value = F.when(low == high, F.col("_low")).otherwise(
+        (high - F.col("_rank")) * F.col("_low") + (F.col("_rank") - low) * F.col("_high"))
+    ordered = F.sort_array(F.collect_list(F.struct("_share", value.alias("value"))))
+    return found.groupBy("column_name").agg(ordered.getField("value").alias("_q"))
+
+
 def _profile(df: DataFrame, exact: bool, relative_error: float = 0.001) -> DataFrame:
     """Column profile over the long (column, value) form of ``df``."""
     cols = df.columns
@@ -204,23 +252,9 @@ def _profile(df: DataFrame, exact: bool, relative_error: float = 0.001) -> DataF
     long = df.select([F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value")
     long = long.withColumn("_num", to_number("value"))
-    if exact:
-        quart = F.percentile("_num", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        uniq = F.count_distinct("value")
-    else:
-        quart = F.percentile_approx("_num", [0.25, 0.5, 0.75], int(1 / relative_error))
-        uniq = F.approx_count_distinct("value", 0.01)
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"), uniq.alias("unique"),
-        F.avg("_num").alias("mean"), F.stddev_samp("_num").alias("std"),
-        F.min("_num").alias("min"), quart.alias("_q"), F.max("_num").alias("max"))
-    out = stats.select(
-        "column_name", "count", F.col("unique").cast("long").alias("unique"), "mean", "std",
-        "min", F.col("_q")[0].cast("double").alias("p25"),
-        F.col("_q")[1].cast("double").alias("p50"), F.col("_q")[2].cast("double").alias("p75"),
-        "max", (F.lit(total) - F.col("count")).alias("null_count"),
-        F.try_divide((F.lit(total) - F.col("count")).cast("double"), F.lit(total))
-        .alias("null_ratio"))
+    uniq = F.count_distinct("value") if exact else F.approx_count_distinct("value", 0.01)
+    aggs = [F.count("value").alias("count"), uniq.alias("unique"), F.avg("_num").alias("mean"),
+            F.stddev_samp("_num").alias("std"), F.min("_num").alias("min"), F.max("_num").alias("max")]
     if exact:
         # Ties for the most frequent value go to the smallest text: pick the greatest count,
         # then among those the least value.
@@ -228,10 +262,18 @@ def _profile(df: DataFrame, exact: bool, relative_error: float = 0.001) -> DataF
                .agg(F.count(F.lit(1)).alias("_n"))
                .groupBy("column_name")
                .agg(F.min_by(F.struct("value", "_n"), F.struct(-F.col("_n"), F.col("value")))
-                    .alias("_t")))
-        out = out.join(top.select("column_name", F.col("_t.value").alias("top"),
-                                  F.col("_t._n").alias("freq")), "column_name", "left")
-    return out
+                    .alias("_t"))
+               .select("column_name", F.col("_t.value").alias("top"), F.col("_t._n").alias("freq")))
+        stats = (long.groupBy("column_name").agg(*aggs).join(quartiles(long), "column_name", "left")
+                 .join(top, "column_name", "left"))
+    else:
+        stats = long.groupBy("column_name").agg(*aggs, F.percentile_approx(
+            "_num", list(QUARTILES), int(1 / relative_error)).alias("_q"))
+    nulls = F.lit(total) - F.col("count")
+    return stats.withColumns({
+        "unique": F.col("unique").cast("long"),
+        **{name: F.col("_q")[i].cast("double") for i, name in enumerate(("p25", "p50", "p75"))},
+        "null_count": nulls, "null_ratio": F.try_divide(nulls.cast("double"), F.lit(total))})
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -302,11 +344,10 @@ def site_quality_report(spark: SparkSession, root: str) -> DataFrame:
         "rules": (run_quality_rules(spark, root), "rule_id"),
         "coverage": (feature_coverage(spark, root), "feature"),
     }
-    base = output_dir(spark, "quality")
+    base = source_dir(spark, "quality", root)
     parts = []
     for name, (df, item) in sets.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-        written = spark.read.parquet(f"{base}/{name}")
+        written = write_version(df, f"{base}/{name}")
         metrics = [c for c in written.columns if c != item]
         parts.append(written.select(
             F.lit(name).alias("result_set"), F.col(item).alias("item"),

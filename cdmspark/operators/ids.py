@@ -27,25 +27,46 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _in_ranges(df: DataFrame, order: Sequence[Column | str], num_partitions: int | None
+               ) -> DataFrame:
+    """Rows dealt out by ranges of ``order`` and sorted, with the number of their range.
+
+    They are materialized, so that all who read them see one partitioning: the bounds of the ranges
+    come from sampling.
+    """
+    n = _partitions(df, num_partitions)
+    return materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                       .withColumn(_PART, F.spark_partition_id())
+                       .withColumn(_POS, F.monotonically_increasing_id()
+                                   - F.shiftleft(F.col(_PART).cast("long"), 33)))
+
+
+def _offsets(ranges: DataFrame, amount: Column) -> DataFrame:
+    """What all earlier ranges add up to: one row for each range."""
+    sums = ranges.groupBy(_PART).agg(F.sum(amount).alias("_id_n"))
+    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sums.select(_PART, (F.sum("_id_n").over(running) - F.col("_id_n")).alias(_OFF))
+
+
 def assign_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
                      num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..n following ``order`` (ascending, nulls first unless stated)."""
-    n = _partitions(df, num_partitions)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    # The numbered rows feed both the per-range counts and the final join; they are
-    # materialized so both branches see one partitioning (range bounds come from sampling).
-    tagged = materialize(ordered
-                         .withColumn(_PART, F.spark_partition_id())
-                         .withColumn(_POS, F.monotonically_increasing_id()
-                                     - F.shiftleft(F.col(_PART).cast("long"), 33)))
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_id_n"))
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(_PART, (F.sum("_id_n").over(running) - F.col("_id_n")).alias(_OFF))
-    return (tagged.join(F.broadcast(offsets), _PART)
+    tagged = _in_ranges(df, order, num_partitions)
+    return (tagged.join(F.broadcast(_offsets(tagged, F.lit(1))), _PART)
             .withColumn(id_col, (F.col(_OFF) + F.col(_POS) + 1).cast("long"))
             .drop(_PART, _POS, _OFF))
 
 
+def running_total(df: DataFrame, order: Sequence[Column | str], amount: str, out_col: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``amount`` over all rows before this one in ``order``."""
+    tagged = _in_ranges(df, order, num_partitions)
+    before = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.withColumn(out_col, F.coalesce(F.sum(amount).over(before), F.lit(0)))
+            .join(F.broadcast(_offsets(tagged, F.col(amount))), _PART)
+            .withColumn(out_col, F.col(out_col) + F.col(_OFF)).drop(_PART, _POS, _OFF))
+
+
 def link_previous(df: DataFrame, id_col: str, group_col: str,
                   carry: dict[str, str]) -> DataFrame:
     """Attach columns of the row whose id is one less, when it has the same ``group_col``.

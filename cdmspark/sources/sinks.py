@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,26 @@ def read_version(spark: SparkSession, path: str) -> DataFrame | None:
             .parquet(f"{path}/{note['version']}"))
 
 
+def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
+    """Keep ``df`` in the table at ``path`` as the rows of ``run_id``, marked with that id.
+
+    Every run has a folder of its own, so a run that is repeated, as after a failed job, replaces its
+    own rows and leaves all others alone, in whatever order runs arrive.
+    """
+    return write_version(df.withColumn("run_id", F.lit(run_id)), f"{path}/{quote(run_id, safe='')}")
+
+
+def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all runs in the table at ``path``, with the columns of ``schema``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [str(f.getPath()) for f in files.listStatus(folder)] if files.exists(folder) else []
+    notes = {run: read_note(spark, f"{run}/{CURRENT}") for run in runs}
+    current = [f"{run}/{note['version']}" for run, note in notes.items() if note]
+    return (spark.read.schema(schema).parquet(*current) if current
+            else spark.createDataFrame([], schema))
+
+
 def partition_path(path: str, site: str, cohort: str) -> str:
     return f"{path}/site={site}/cohort={cohort}"
 
