@@ -103,7 +103,7 @@ def converted_tables(spark: SparkSession, root: str, cohort: str | None = None
     st = site(spark, root, cohort)
     return {
         "person": st.person, "visit_occurrence": st.visit_occurrence,
-        **{name: st.stored(name) for name in EVENT_TABLES},
+        **dict(zip(EVENT_TABLES, st.events())),
         "observation_period": st.observation_period,
     }
 

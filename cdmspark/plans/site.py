@@ -8,6 +8,8 @@ is made of; a conversion writes the tables in the order that follows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from graphlib import TopologicalSorter
 from typing import NamedTuple
@@ -83,6 +85,14 @@ class SiteTables:
         self.__dict__[name] = written
         self._stored.add(name)
 
+    def together(self, *names: str, build: Callable[[str], DataFrame] | None = None) -> list[DataFrame]:
+        """Tables that do not depend on each other, computed side by side: their jobs are short at
+        the end, when few tasks are left, and then leave room for another's."""
+        if len(names) == 1 or all(n in self.__dict__ for n in names) and build is None:
+            return [(build or self.table)(n) for n in names]
+        with ThreadPoolExecutor(len(names)) as pool:
+            return list(pool.map(build or self.table, names))
+
     @cached_property
     def care_site(self) -> DataFrame:
         return T.build_care_site(self.src.departments, self.profile)
@@ -97,6 +107,7 @@ class SiteTables:
 
     @cached_property
     def visit_occurrence(self) -> DataFrame:
+        self.together("provider", "person")
         return materialize(T.build_visit_occurrence(self.src.visits, self.person,
                                                     self.care_site, self.provider, self.profile))
 
@@ -116,12 +127,14 @@ class SiteTables:
 
     @cached_property
     def condition_occurrence(self) -> DataFrame:
+        self.together("visit_detail", "local_kcd")
         return T.build_condition_occurrence(self.src.diagnoses, self.person,
                                             self.visit_occurrence, self.visit_detail,
                                             self.local_kcd, self.profile)
 
     @cached_property
     def drug_exposure(self) -> DataFrame:
+        self.together("visit_detail", "local_edi")
         return T.build_drug_exposure(self.src.order_feed, self.person, self.visit_occurrence,
                                      self.visit_detail, self.local_edi, self.profile)
 
@@ -131,6 +144,7 @@ class SiteTables:
         return self.visit_detail if self.profile.stay_mode == "drop" else None
 
     def lab_rows(self, numbered: bool) -> DataFrame:
+        self.together("visit_detail", "local_edi")
         return T.build_measurement_lab(self.src.exam_results, self.person, self.visit_occurrence,
                                        self.visit_detail, self.local_edi, self.src.concepts,
                                        self.profile, numbered)
@@ -175,8 +189,12 @@ class SiteTables:
 
     @cached_property
     def observation_period(self) -> DataFrame:
-        return T.build_observation_period(
-            self.visit_occurrence, *[self.stored(name) for name in EVENT_TABLES])
+        return T.build_observation_period(self.visit_occurrence, *self.events())
+
+    def events(self) -> list[DataFrame]:
+        """The event tables as written, in the order of ``EVENT_TABLES``."""
+        self.together("visit_detail", "local_kcd", "local_edi")
+        return self.together(*EVENT_TABLES, build=self.stored)
 
     def stored(self, name: str) -> DataFrame:
         """An event table written once, for all that read it."""
