@@ -135,30 +135,3 @@ class Deliveries(Sources):
             for root in self.roots[:-1]:
                 rows = rows.unionByName(read_table(self.spark, root, name))
         return rows if self.wanted is None else rows.join(self.wanted, "PATNO", "left_semi")
-
-
-def read_csv(spark: SparkSession, path: str, name: str, *, sep: str = ",",
-             encoding: str = "UTF-8", preamble_lines: int = 0,
-             null_tokens: tuple[str, ...] = ("", "NA", "NULL", "nan")) -> DataFrame:
-    """Read a headed extract CSV as all-text columns with the declared schema.
-
-    Quoted fields may hold the separator and doubled quotes; a byte-order mark is dropped. The
-    Korean Windows code page is read with ``encoding='MS949'`` (the JVM's ``cp949`` names a
-    different table). ``preamble_lines`` lines above the header are skipped: with an explicit
-    schema the header is consumed as the first line, and the header row that follows the
-    preamble is removed by matching it against the column names. Null tokens become null.
-    """
-    if encoding.upper() == "MS949":
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    schema = source_schema(name)
-    df = (spark.read.schema(schema).option("header", True).option("sep", sep)
-          .option("quote", '"').option("escape", '"').option("encoding", encoding)
-          .option("multiLine", True).csv(path))
-    first = schema.fieldNames()[0]
-    if preamble_lines:
-        df = df.where(~F.col(first).eqNullSafe(F.lit(first)))
-    tokens = list(null_tokens)
-    return df.select(*[F.when(F.col(c).isin(*tokens), F.lit(None).cast("string"))
-                       .otherwise(F.col(c)).alias(c) if isinstance(schema[c].dataType,
-                                                                   T.StringType)
-                       else F.col(c) for c in schema.fieldNames()])
