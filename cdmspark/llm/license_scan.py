@@ -1,10 +1,9 @@
 """Finding license notices in documents, also with words changed, added or left out.
 
-Templates and documents are read as sequences of lower-case words. A notice may lack only so many
-of its template's words, so of any choice of one more it holds at least one. An inverted index of
-the longest words, which are rare elsewhere, therefore gives every place where a document may hold
-a template. There, the longest common subsequence tells how much of the template each span of
-words holds.
+Templates and documents are read as sequences of lower-case words. An inverted index holds
+fingerprints of the templates: hashes of runs of words, winnowed so that every long enough stretch of
+a template keeps one. Where a document shares a fingerprint with a template, the two are aligned
+within a band around that place, which tells how much of the template each span of words holds.
 """
 
 from __future__ import annotations
@@ -14,16 +13,18 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, repeat
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import text_blocks
+from .hashing import gram_hashes
 
-ADDED = 12  # words that a notice may hold besides its template's
+ADDED = 12  # words that a notice may hold besides those of a short template
 _WORD = re.compile(r"[^\W_]+")
 
 # Usual short notices and grant paragraphs, by SPDX identifier; one license may have several.
@@ -93,12 +94,29 @@ def unbridged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return [s for s in spans if next_end(next_end(s[1])) > s[2]]
 
 
+def winnowed(words: Sequence[str], run: int, window: int) -> dict[int, int]:
+    """Hash and place of the smallest of each ``window`` successive runs of ``run`` words."""
+    hashes = gram_hashes(words, run).tolist()
+    kept = {}
+    for at in range(max(1, len(hashes) - window + 1)):
+        place = min(range(at, min(at + window, len(hashes))), key=lambda i: (hashes[i], -i))
+        kept[hashes[place]] = place
+    return kept
+
+
 class Template(NamedTuple):
     license: str
     size: int
     need: int  # words that a notice holds at least
+    added: int  # words that it may hold besides
     places: dict[str, int]  # a bit for each place of a word
 
+    def band(self, offset: int) -> int:
+        """Places of the template that the word at ``offset`` of a notice can stand for: words added
+        before it hold it back, words left out bring it forward."""
+        low, high = max(0, offset - self.added), min(self.size, offset + self.size - self.need + 1)
+        return (1 << high) - (1 << low) if low < high else 0
+
     def spans(self, words: Sequence[str], start: int) -> list[tuple[int, int, int]]:
         """``(matched, first, end)`` of the shortest spans that hold enough of the template, for
         each end and number of matched words; ``words`` begin at ``start`` of their text. A span
@@ -106,14 +124,15 @@ class Template(NamedTuple):
         masks = [self.places.get(w, 0) for w in words]
         known = list(accumulate(map(bool, masks), initial=0))
         every = (1 << self.size) - 1
+        bands = [self.band(i) for i in range(self.size + self.added)]
         latest = {}
         for first, mask in enumerate(masks):
-            stop = min(first + self.size + ADDED, len(masks))
+            stop = min(first + self.size + self.added, len(masks))
             if not mask or known[stop] - known[first] < self.need:
                 continue
             row, matched = every, 0  # zero bits count the longest common subsequence
             for at in range(first, stop):
-                if hit := row & masks[at]:
+                if hit := row & masks[at] & bands[at - first]:
                     row = (row + hit | row - hit) & every
                     if self.size - row.bit_count() > matched:
                         matched += 1
@@ -124,31 +143,51 @@ class Template(NamedTuple):
 
 
 class Scanner:
-    def __init__(self, templates: Mapping[str, tuple[str, ...]], coverage: float):
+    def __init__(self, templates: Mapping[str, tuple[str, ...]], coverage: float, added: float):
         self.templates: list[Template] = []
-        self.index: dict[str, list[int]] = defaultdict(list)
+        # For each length of runs: the templates and places of every fingerprint.
+        self.index: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for name, text in ((name, t) for name, texts in templates.items() for t in texts):
             words, places = words_of(text), defaultdict(int)
             for i, word in enumerate(words):
                 places[word] |= 1 << i
             need = max(1, math.ceil(coverage * len(words)))
-            spare = len(words) - need
-            for word in sorted(places, key=lambda w: (-len(w), w)):
-                if spare >= 0:
-                    self.index[word].append(len(self.templates))
-                    spare -= places[word].bit_count()
-            self.templates.append(Template(name, len(words), need, dict(places)))
+            # However the words left out lie, a stretch of this length stays whole. It holds a full
+            # window of runs, and so a fingerprint.
+            whole = max(1, need // (len(words) - need + 1))
+            run = min(whole, 1 + whole // 2)
+            for fingerprint, place in winnowed(words, run, whole - run + 1).items():
+                self.index[run][fingerprint].append((len(self.templates), place))
+            self.templates.append(Template(name, len(words), need, max(ADDED, int(added * len(words))),
+                                           dict(places)))
+        vocabulary = sorted({w for t in self.templates for w in t.places})
+        self.known = {w: i + 1 for i, w in enumerate(vocabulary)}
+        self.fingerprints = {run: np.array(sorted(found), np.uint64) for run, found in self.index.items()}
+        self.index = {run: dict(found) for run, found in self.index.items()}
+
+    def shared(self, words: list[str]) -> Iterator[tuple[int, int]]:
+        """Templates that share a fingerprint with the words, and where they would begin."""
+        known = np.fromiter(map(self.known.get, words, repeat(0)), np.int64, len(words)) > 0
+        for run, index in self.index.items():
+            # Only runs of words that templates hold are hashed.
+            whole = np.convolve(known, np.ones(run, int), "valid") == run if len(words) >= run else known[:0]
+            edges = np.flatnonzero(np.diff(whole, prepend=False, append=False)).tolist()
+            for first, end in zip(edges[::2], edges[1::2]):
+                hashes = gram_hashes(words[first:end + run - 1], run)
+                for i in np.flatnonzero(np.isin(hashes, self.fingerprints[run])).tolist():
+                    for template, place in index[int(hashes[i])]:
+                        yield template, first + i - place
 
     def candidates(self, words: list[str]) -> Iterator[tuple[Template, int, int]]:
         """Templates with the ranges of words that may hold them."""
         ranges: dict[int, list[list[int]]] = defaultdict(list)
-        for at in [i for i, w in enumerate(words) if w in self.index]:
-            for i in self.index[words[at]]:
-                reach, own = self.templates[i].size + ADDED, ranges[i]
-                if own and at - reach < own[-1][1]:
-                    own[-1][1] = at + reach
-                else:
-                    own.append([max(0, at - reach + 1), at + reach])
+        for i, begin in sorted(self.shared(words)):
+            size, need, added = self.templates[i][1:4]
+            start, end, own = max(0, begin - added), begin + 2 * size - need + added, ranges[i]
+            if own and start <= own[-1][1]:
+                own[-1][1] = end
+            else:
+                own.append([start, end])
         for i, own in ranges.items():
             for start, end in own:
                 yield self.templates[i], start, end
@@ -158,8 +197,6 @@ class Scanner:
         that overlap, the best covered one, and of those the one with most words of its template
         less the words added."""
         words = words_of(text)
-        if self.index.keys().isdisjoint(words):
-            return []
         found = [(matched / template.size, matched, template.license, first, end)
                  for template, start, stop in self.candidates(words)
                  for matched, first, end in template.spans(words[start:stop], start)]
@@ -177,16 +214,17 @@ class Scanner:
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES,
-                  coverage: float = 0.8, id_col: str = "doc_id",
+                  coverage: float = 0.8, added: float = 1.0, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per notice found: ``(doc_id, license, coverage, start, end, notice)``.
 
-    ``coverage`` is the share of the template's words found in order; a notice needs that much.
+    ``coverage`` is the share of the template's words found in order; a notice needs that much. It
+    may hold ``added`` times as many other words besides, or 12 if that is more.
     ``start`` and ``end`` are character places in the text, ``notice`` what lies between. A null
     or empty text has no notices. Repeated rows are scanned one by one; further columns are not
     read. ``templates`` are held in every worker.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Scanner(templates, coverage))
+    shared = docs.sparkSession.sparkContext.broadcast(Scanner(templates, coverage, added))
 
     def scan(batches):
         for batch in batches:

@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from cdmspark.llm.license_scan import TEMPLATES, scan_licenses, words_of
+from cdmspark.llm.license_scan import TEMPLATES, Scanner, scan_licenses, words_of
 
 from .helpers import ODD_TEXTS, documents, random_texts
 
@@ -76,3 +78,27 @@ def test_file_headers_name_their_license(spark):
     kinds = {"GPL-2.0": ("", 2), "GPL-3.0": ("", 3), "LGPL-3.0": ("Lesser ", 3), "AGPL-3.0": ("Affero ", 3)}
     found = scan(spark, [header.format(*k) for k in kinds.values()])
     assert [x.license for x in sorted(found, key=lambda x: x.doc_id)] == list(kinds)
+
+
+def test_equals_aligning_every_template_everywhere():
+    """Notices with up to a fifth of their words changed or left out, and a phrase put in."""
+    r, scanner, everywhere = random.Random(2), Scanner(TEMPLATES, 0.8, 1.0), Scanner(TEMPLATES, 0.8, 1.0)
+    everywhere.candidates = lambda words: [(t, 0, len(words)) for t in everywhere.templates]
+    filler, found = [f"x{i}" for i in range(50)] + ["the", "under", "of", "license"], 0
+    for template in [t for texts in TEMPLATES.values() for t in texts] * 6:
+        words = words_of(template)
+        for i in r.sample(range(len(words)), len(words) // 5):
+            words[i] = r.choice(["", "other"])
+        if len(words) > 12:
+            words.insert(r.randrange(len(words)), " ".join(r.choices(filler, k=r.randrange(9))))
+        text = " ".join([*r.choices(filler, k=30), *words, *r.choices(filler, k=30)])
+        assert scanner.scan(text) == everywhere.scan(text)
+        found += bool(scanner.scan(text))
+    assert found > 100
+
+
+def test_a_long_insertion(spark):
+    words = CHANGED.split()
+    text = " ".join([*words[:20], *["inserted"] * 40, *words[20:]])
+    assert [x.license for x in scan(spark, [text])] == ["MIT"]
+    assert scan_licenses(documents(spark, [text]), added=0.2).isEmpty()
