@@ -10,10 +10,18 @@ from xxhash import xxh64_intdigest
 
 def gram_hashes(words: Sequence[bytes | str], width: int) -> np.ndarray:
     """A 64-bit hash of each run of ``width`` consecutive words, in order."""
-    n = len(words) - width + 1
-    if n < 1:
+    if len(words) < width:
         return np.empty(0, np.uint64)
-    own = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    return run_hashes(word_hashes(words), width)
+
+
+def word_hashes(words: Sequence[bytes | str]) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+
+
+def run_hashes(own: np.ndarray, width: int) -> np.ndarray:
+    """The same from the words' own hashes."""
+    n = max(0, len(own) - width + 1)
     out = np.zeros(n, np.uint64)
     for i in range(width):
         out *= np.uint64(0x9E3779B97F4A7C15)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import text_blocks
-from .hashing import gram_hashes
+from .hashing import gram_hashes, run_hashes, word_hashes
 
 ADDED = 12  # words that a notice may hold besides those of a short template
 _WORD = re.compile(r"[^\W_]+")
@@ -104,18 +104,19 @@ def winnowed(words: Sequence[str], run: int, window: int) -> dict[int, int]:
     return kept
 
 
+def bands_of(size: int, need: int, added: int) -> list[int]:
+    """Words added before a word hold it back in the template, words left out bring it forward."""
+    spans = [(max(0, i - added), min(size, i + size - need + 1)) for i in range(size + added)]
+    return [(1 << high) - (1 << low) for low, high in spans]
+
+
 class Template(NamedTuple):
     license: str
     size: int
     need: int  # words that a notice holds at least
     added: int  # words that it may hold besides
     places: dict[str, int]  # a bit for each place of a word
-
-    def band(self, offset: int) -> int:
-        """Places of the template that the word at ``offset`` of a notice can stand for: words added
-        before it hold it back, words left out bring it forward."""
-        low, high = max(0, offset - self.added), min(self.size, offset + self.size - self.need + 1)
-        return (1 << high) - (1 << low) if low < high else 0
+    bands: list[int]  # places that the word at each offset of a notice can stand for
 
     def spans(self, words: Sequence[str], start: int) -> list[tuple[int, int, int]]:
         """``(matched, first, end)`` of the shortest spans that hold enough of the template, for
@@ -124,7 +125,6 @@ class Template(NamedTuple):
         masks = [self.places.get(w, 0) for w in words]
         known = list(accumulate(map(bool, masks), initial=0))
         every = (1 << self.size) - 1
-        bands = [self.band(i) for i in range(self.size + self.added)]
         latest = {}
         for first, mask in enumerate(masks):
             stop = min(first + self.size + self.added, len(masks))
@@ -132,7 +132,7 @@ class Template(NamedTuple):
                 continue
             row, matched = every, 0  # zero bits count the longest common subsequence
             for at in range(first, stop):
-                if hit := row & masks[at] & bands[at - first]:
+                if hit := row & masks[at] & self.bands[at - first]:
                     row = (row + hit | row - hit) & every
                     if self.size - row.bit_count() > matched:
                         matched += 1
@@ -158,25 +158,25 @@ class Scanner:
             run = min(whole, 1 + whole // 2)
             for fingerprint, place in winnowed(words, run, whole - run + 1).items():
                 self.index[run][fingerprint].append((len(self.templates), place))
-            self.templates.append(Template(name, len(words), need, max(ADDED, int(added * len(words))),
-                                           dict(places)))
+            most = max(ADDED, int(added * len(words)))
+            self.templates.append(Template(name, len(words), need, most, dict(places),
+                                           bands_of(len(words), need, most)))
         vocabulary = sorted({w for t in self.templates for w in t.places})
         self.known = {w: i + 1 for i, w in enumerate(vocabulary)}
+        self.hashes = np.append(np.uint64(0), word_hashes(vocabulary))
         self.fingerprints = {run: np.array(sorted(found), np.uint64) for run, found in self.index.items()}
         self.index = {run: dict(found) for run, found in self.index.items()}
 
     def shared(self, words: list[str]) -> Iterator[tuple[int, int]]:
         """Templates that share a fingerprint with the words, and where they would begin."""
-        known = np.fromiter(map(self.known.get, words, repeat(0)), np.int64, len(words)) > 0
+        known = np.fromiter(map(self.known.get, words, repeat(0)), np.int64, len(words))
+        own = self.hashes[known]  # other words are in no template, so their hash does not matter
         for run, index in self.index.items():
-            # Only runs of words that templates hold are hashed.
-            whole = np.convolve(known, np.ones(run, int), "valid") == run if len(words) >= run else known[:0]
-            edges = np.flatnonzero(np.diff(whole, prepend=False, append=False)).tolist()
-            for first, end in zip(edges[::2], edges[1::2]):
-                hashes = gram_hashes(words[first:end + run - 1], run)
-                for i in np.flatnonzero(np.isin(hashes, self.fingerprints[run])).tolist():
-                    for template, place in index[int(hashes[i])]:
-                        yield template, first + i - place
+            hashes, fingerprints = run_hashes(own, run), self.fingerprints[run]
+            near = np.minimum(np.searchsorted(fingerprints, hashes), len(fingerprints) - 1)
+            for at in np.flatnonzero(fingerprints[near] == hashes).tolist():
+                for template, place in index[int(hashes[at])]:
+                    yield template, at - place
 
     def candidates(self, words: list[str]) -> Iterator[tuple[Template, int, int]]:
         """Templates with the ranges of words that may hold them."""
