@@ -51,6 +51,16 @@ def test_copies_go_when_ids_repeat_or_are_missing(spark):
         assert kept == [1, 61]
 
 
+def test_columns_named_like_a_row_key_are_kept(spark):
+    x, y = random_texts(2, words=300, vocabulary=900, seed=9)
+    rows = [(1, x, "a", 7), (2, x, "b", 8), (3, y, "c", None), (3, y, "c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string, Row_Key_ int")
+    for stage in (drop_exact_copies, drop_near_copies, cut_repeated_passages):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {tuple(r)[2:] for r in kept.where("text <> ''").collect()} == {("a", 7), ("c", None)}
+
+
 def test_whole_run(spark):
     for root in (SMALL, ODD):
         pieces = run(spark, root)
