@@ -1,8 +1,7 @@
 """Duplicate removal: exact repeats, and "first row per business key" under a declared order.
 
-The first row per key is found with one aggregation (``min_by`` over an ordering struct), not a
-window: the aggregation combines map-side, so a key held by a large share of the rows never
-has to fit into one task.
+The first row per key is found with one aggregation (the minimum of an ordering struct), not a
+window, so the rows of a key are never sorted or held together. They are dealt out by the whole key.
 """
 
 from __future__ import annotations

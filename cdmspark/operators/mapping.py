@@ -24,9 +24,8 @@ def effective_code_join(events: DataFrame, mapping: DataFrame, *, event_code: st
     ``map_valid_from`` and the ``payload`` columns.
 
     The mapping is a code master: small, and not growing with the events, so Spark broadcasts
-    it when its estimated size is under the broadcast threshold. Events with a null code can
-    match nothing; they bypass the join so that, should it shuffle, they do not pile into the
-    one partition that null keys hash to.
+    it when its estimated size is under the broadcast threshold. Events with a null code match
+    nothing and count as having an unknown one.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
