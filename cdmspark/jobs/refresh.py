@@ -13,20 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.lineage import materialize
-from ..plans.site import CONVERTED_TABLES, EVENT_TABLES, SiteTables
+from ..plans.site import CONVERTED_TABLES, EVENT_TABLES, IDS, MASTER_TABLES, SiteTables
 from ..profiles import WAREHOUSE
 from ..sources.sinks import read_note, read_partition, write_note, write_partition
 from ..sources.tables import MAIN_TIME, SOURCE_COLUMNS, Deliveries, Sources
 from .conversion import COHORT, converted_dir, progress_path, write_funnel
 
-# Tables made from the masters alone; they hold no patients.
-MASTER_TABLES = ("care_site", "provider", "local_kcd", "local_edi")
-# The table whose rows each id column of a patient's tables numbers.
-IDS = {f"{table}_id": table for table in CONVERTED_TABLES if table not in MASTER_TABLES} | {
-    "preceding_visit_occurrence_id": "visit_occurrence",
-    "preceding_visit_detail_id": "visit_detail",
-}
-
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that only one of the two tables has, or that it has more often."""

@@ -91,3 +91,34 @@ def concept_usage(tables: Mapping[str, DataFrame], concepts: DataFrame) -> DataF
     return used.join(names, "concept_id", "left").select(
         "table_name", "concept_id", F.coalesce("concept_name", F.lit(NO_CONCEPT)).alias("concept_name"),
         "records", "patients", "first_date", "last_date")
+
+
+def cohort_outcomes(person: DataFrame, diagnosed: DataFrame, visits: DataFrame, stays: DataFrame,
+                    periods: DataFrame, departments: DataFrame) -> DataFrame:
+    """Calendar days from each patient's first diagnosis to intensive care, admission, death and the
+    end of follow-up.
+
+    ``diagnosed`` holds ``person_source_value`` and ``index_date``. Intensive care and admissions
+    count from that date on. A death dated earlier gives negative days, which shows a fault in the
+    data. Follow-up ends with the observation period, or with the death if that is earlier.
+    """
+    key = "person_source_value"
+    deaths = person.groupBy(key).agg(F.to_date(F.min("death_datetime")).alias("death"))
+    ends = periods.groupBy(key).agg(F.max("observation_period_end_date").alias("end"))
+    people = deaths.join(diagnosed, key, "left").join(ends, key, "left")
+
+    def days_to_first(events: DataFrame, time: str, name: str) -> DataFrame:
+        days = F.datediff(F.to_date(time), "index_date")
+        return (events.join(diagnosed, key).where(days >= 0)
+                .groupBy(key).agg(F.min(days).alias(name)))
+
+    wards = departments.where("SUBDEPT = 'ICU'").select(F.col("DEPTCODE").alias("ward_code"))
+    icu = days_to_first(stays.join(wards, "ward_code", "left_semi"),
+                        "visit_detail_start_datetime", "days_to_icu")
+    admission = days_to_first(visits.where(F.col("visit_concept_id") == C.VISIT_INPATIENT),
+                              "visit_start_datetime", "days_to_admission")
+    end = F.when(F.col("end").isNotNull(), F.least("end", "death"))
+    return (people.join(icu, key, "left").join(admission, key, "left")
+            .select(key, "index_date", "days_to_icu", "days_to_admission",
+                    F.datediff("death", "index_date").alias("days_to_death"),
+                    F.datediff(end, "index_date").alias("followup_days")))
