@@ -3,18 +3,22 @@
 A passage repeats when a window of ``window`` consecutive words does. Each window has a minimiser,
 the smallest hash among its short word runs, so equal windows have equal minimisers. Consecutive
 windows of a document that share one travel as one packed string to the minimiser's bucket, where
-equal windows are found by their text.
+sorting brings equal windows together.
 
 Two bitmaps of fixed size spare most of that traffic. One marks minimisers that occur in more
 than one document; no other can repeat. The other marks those in very many places, as in
-boilerplate or a line on every page of a book. Windows of these are counted by a 128-bit digest each, which combines before the
-shuffle, so that no bucket grows with the most common passage. A chance hit in a bitmap sends a
+boilerplate or a line on every page of a book. Windows of these are counted by a 128-bit digest
+each, which combines before the shuffle, so that no bucket grows with the most common passage. The
+repeated digests then go to the windows rather than the windows to them; where they are too many for
+that, the windows of a frequent one are dealt over several tasks. A chance hit in a bitmap sends a
 window the longer or the other way and changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +27,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ..operators.lineage import materialize
+from ..operators.skew import spread_join
 from .bpe import text_blocks
 from .hashing import gram_hashes, sliding_min
 
 MINIMISER_WORDS = 8
 BITMAP_BITS = 1 << 27
 DIGEST_ROWS = 1 << 14  # windows that leave a worker together
+BROADCAST_ROWS = 500_000  # repeated digests that every executor can hold: about 50 MB
 CHUNK_BITS = 1 << 15  # of one bitmap that Spark's bitmap functions make
 
 
@@ -91,14 +97,20 @@ def repeats_in_bucket(rows: list[tuple[int, int, int, bytes]],
     holder: dict[bytes, int] = {}
     for doc, _, _, packed in rows:
         holder[packed] = min(doc, holder.get(packed, doc))
-    first: dict[bytes, int] = {}
-    texts = {packed: window_texts(packed, window) for packed in holder}
+    windows, first = [], {}
     for packed, doc in holder.items():
-        for text in texts[packed]:
-            first[text] = min(doc, first.get(text, doc))
+        texts = window_texts(packed, window)
+        first[packed] = own = np.empty(len(texts), np.int64)
+        windows += [(text, doc, at, own) for at, text in enumerate(texts)]
+    # Sorted, equal windows stand together, that of the smallest document first.
+    windows.sort(key=itemgetter(0, 1))
+    for _, equal in groupby(windows, itemgetter(0)):
+        _, least, at, own = next(equal)
+        own[at] = least
+        for _, _, at, own in equal:
+            own[at] = least
     for doc, text_id, start, packed in rows:
-        hits = np.array([first[text] < doc for text in texts[packed]])
-        for a, b in spans(start, hits, window):
+        for a, b in spans(start, first[packed] < doc, window):
             yield doc, text_id, a, b
 
 
@@ -201,10 +213,11 @@ def repeated_passages(docs: DataFrame, window: int, crowd: int) -> DataFrame:
 
     single = docs.mapInArrow(digest_windows,
                              "digest binary, doc_id long, text_id long, start long")
-    first = (single.groupBy("digest").agg(F.min("doc_id").alias("least"),
-                                          F.max("doc_id").alias("most"))
-             .where("least < most").select("digest", "least"))
-    again = single.join(first, "digest").where(F.col("doc_id") > F.col("least"))
+    first = materialize(single.groupBy("digest").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+        .where("least < most").select("digest", "least"))
+    again = (single.join(F.broadcast(first), "digest") if first.count() <= BROADCAST_ROWS
+             else spread_join(single, first, "digest")).where(F.col("doc_id") > F.col("least"))
     return found.union(again.select("doc_id", "text_id", F.col("start").alias("from"),
                                     (F.col("start") + window).alias("to")))
 

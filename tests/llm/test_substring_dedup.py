@@ -56,6 +56,14 @@ def test_a_line_on_every_page_of_few_long_texts_fills_no_bucket(spark, monkeypat
     assert sorted(tuple(x)[:4] for x in found.collect()) == plain(texts, 12)
 
 
+def test_common_windows_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BROADCAST_ROWS", 0)
+    common = random_texts(1, words=30, vocabulary=1000, seed=4)[0]
+    texts = [f"{a} {common}" for a in random_texts(30, words=20, vocabulary=5000, seed=5)]
+    found = remove_repeated_passages(documents(spark, texts), 12, crowd=3)
+    assert sorted(tuple(x)[:4] for x in found.collect()) == plain(texts, 12)
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(map(str, range(10)))
     rows = [(None, text), (1, text), (1, text), (2, text), (2, "short"), (None, None)]
