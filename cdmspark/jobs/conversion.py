@@ -136,7 +136,7 @@ def observation_period_table(spark: SparkSession, root: str) -> DataFrame:
 def diagnosis_cohort(spark: SparkSession, root: str, prefix: str = COHORT) -> DataFrame:
     """Cohort patients with their qualifying diagnosis rows and first qualifying time."""
     src = sources(spark, root)
-    q = T.qualifying_diagnoses(src.diagnoses, prefix)
+    q = T.qualifying_diagnoses(src.diagnoses, WAREHOUSE.with_cohort(prefix))
     per = q.groupBy(F.col("PATNO").alias("patno")).agg(
         F.count(F.lit(1)).alias("qualifying_rows"),
         F.min(parse_compact_time("MEDTIME")).alias("first_diagnosis_time"))

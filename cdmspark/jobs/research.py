@@ -31,7 +31,7 @@ def concept_usage(spark: SparkSession, root: str) -> DataFrame:
 def cohort_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How each patient of the cohort fared after the first diagnosis that qualified."""
     st = site(spark, root)
-    first = (qualifying_diagnoses(st.src.diagnoses, st.profile.cohort_prefix)
+    first = (qualifying_diagnoses(st.src.diagnoses, st.profile)
              .groupBy(F.col("PATNO").alias("person_source_value"))
              .agg(F.to_date(F.min(parse_compact_time("MEDTIME"))).alias("index_date")))
     return R.cohort_outcomes(st.person, first, st.visit_occurrence, st.visit_detail,

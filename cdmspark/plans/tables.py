@@ -99,27 +99,30 @@ def build_provider(staff: DataFrame, care_site: DataFrame) -> DataFrame:
                       "specialty_source_value_name")
 
 
-def qualifying_diagnoses(diagnoses: DataFrame, prefix: str) -> DataFrame:
-    """Diagnosis rows that put a patient in the cohort: code starts with the prefix (exact case),
-    confirmed (DIAGFG 'M') and not ruled out (RULEOUTYN present and not 'Y')."""
-    cond = (F.col("DIAGFG") == "M") & F.col("RULEOUTYN").isNotNull() & (F.col("RULEOUTYN") != "Y")
-    if prefix:
-        cond = cond & F.col("DIAGCODE").startswith(prefix)
+def qualifying_diagnoses(diagnoses: DataFrame, profile: Profile = WAREHOUSE) -> DataFrame:
+    """Diagnosis rows that put a patient in the profile's cohort: the code starts with its prefix (exact
+    case), and the row is of its kind (DIAGFG) and, where the site records that, not ruled out
+    (RULEOUTYN present and not 'Y')."""
+    cond = F.col("DIAGFG") == profile.cohort_kind
+    if profile.records_ruled_out:
+        cond = cond & F.col("RULEOUTYN").isNotNull() & (F.col("RULEOUTYN") != "Y")
+    if profile.cohort_prefix:
+        cond = cond & F.col("DIAGCODE").startswith(profile.cohort_prefix)
     return diagnoses.where(cond)
 
 
-def diagnosis_cohort(patients: DataFrame, diagnoses: DataFrame, prefix: str) -> DataFrame:
-    """Patients with a qualifying diagnosis; an empty prefix keeps every patient."""
-    if not prefix:
+def diagnosis_cohort(patients: DataFrame, diagnoses: DataFrame, profile: Profile) -> DataFrame:
+    """Patients with a qualifying diagnosis; an empty cohort prefix keeps every patient."""
+    if not profile.cohort_prefix:
         return patients
-    q = qualifying_diagnoses(diagnoses, prefix).select(F.col("PATNO").alias("_q"))
+    q = qualifying_diagnoses(diagnoses, profile).select(F.col("PATNO").alias("_q"))
     return patients.join(q, patients["PATNO"] == q["_q"], "left_semi")
 
 
 def build_person(patients: DataFrame, diagnoses: DataFrame,
                  profile: Profile = WAREHOUSE) -> DataFrame:
     """Demographics of the cohort's patients: sex, birth parts, race, death and blood type."""
-    p = diagnosis_cohort(patients, diagnoses, profile.cohort_prefix)
+    p = diagnosis_cohort(patients, diagnoses, profile)
     r = decode_resident_number("RESNO1", "RESNO2")
     out = p.select(
         F.col("PATNO").alias("person_source_value"),

@@ -17,6 +17,8 @@ class Profile:
     """Conversion parameters of one site.
 
     ``cohort_prefix``: diagnosis code prefix that selects the cohort; empty keeps every patient.
+    ``cohort_kind``: kind of diagnosis (``DIAGFG``) that counts for the cohort.
+    ``records_ruled_out``: diagnoses say whether they were ruled out, and those that were don't count.
     ``cutoff``: events after this time (``yyyy-MM-dd HH:mm:ss``) are not converted.
     ``site_postcode``: postcode prefix of the hospital, for its location.
     ``drug_end_offset``: days added to start + supply days to get the drug end date.
@@ -29,6 +31,8 @@ class Profile:
 
     site: str = "warehouse"
     cohort_prefix: str = "A9380"
+    cohort_kind: str = "M"
+    records_ruled_out: bool = True
     cutoff: str = "2023-12-31 00:00:00"
     site_postcode: str = "549"
     drug_end_offset: int = -1

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from cdmspark.plans.site import SiteTables
+from cdmspark.plans.tables import build_person
+from cdmspark.profiles import Profile
 
 from .helpers import extracts
 
@@ -123,3 +125,20 @@ def test_vital_signs_above_zero(site):
 def test_observation_period_spans_all_events(site):
     assert values(site.observation_period, "person_source_value", "observation_period_start_date",
                   "observation_period_end_date") == [("p1", dt.date(2020, 1, 1), dt.date(2020, 3, 1))]
+
+
+def test_cohort_follows_the_sites_kind_of_diagnosis(spark):
+    found = {"confirmed": ("M", "N"), "ruled out": ("M", "Y"), "unknown": ("M", None), "chief": ("C", None),
+             "chief, ruled out": ("C", "Y")}
+    src = extracts(spark, {
+        "patients": [{"PATNO": p} for p in (*found, "none")],
+        "diagnoses": [{"PATNO": p, "DIAGCODE": "A9380", "DIAGFG": kind, "RULEOUTYN": out}
+                      for p, (kind, out) in found.items()]})
+
+    def cohort(profile):
+        return [r[0] for r in values(build_person(src["patients"], src["diagnoses"], profile),
+                                     "person_source_value")]
+
+    assert cohort(Profile()) == ["confirmed"]
+    assert cohort(Profile(cohort_kind="C", records_ruled_out=False)) == ["chief", "chief, ruled out"]
+    assert len(cohort(Profile(cohort_prefix="", cohort_kind="C"))) == 6
