@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cdmspark.functions import parse_compact_time
+from cdmspark.functions.text import null_if_token
 from cdmspark.operators.ids import assign_dense_ids
 
 COMPILED = 8000  # bytes; the JVM leaves longer methods to its interpreter
@@ -55,3 +56,14 @@ def test_rows_are_computed_once_to_be_numbered(spark):
     numbered = assign_dense_ids(rows, [F.col("id").desc()], "number")
     assert numbered.where("number = 1000 - id").count() == 1000
     assert computed.value == 1000
+
+
+def test_missing_values_in_many_columns(spark, tmp_path):
+    values = {"NA": None, "NULL": None, "nan": None, "": None, " \t": None, "　": None, None: None,
+              "na": "na", " x": " x", "NAN": "NAN", "가": "가", "~": "~", "0012": "0012"}
+    columns = [f"t{i}" for i in range(40)]
+    spark.createDataFrame([(v,) * 40 for v in values], ", ".join(f"{c} string" for c in columns)) \
+        .write.parquet(f"{tmp_path}/values")
+    rows = spark.read.parquet(f"{tmp_path}/values").select("t0", *[null_if_token(c).alias(f"_{c}") for c in columns])
+    assert {r.t0: r._t39 for r in rows.collect()} == values
+    assert longest_method(rows) < COMPILED
