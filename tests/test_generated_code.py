@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cdmspark.functions import parse_compact_time
+from cdmspark.functions import parse_compact_time, to_number
 from cdmspark.functions.text import null_if_token
 from cdmspark.operators.ids import assign_dense_ids
 
@@ -44,6 +44,15 @@ def test_a_stage_with_many_times_is_compiled(spark, tmp_path):
     assert longest_method(rows) < COMPILED
 
 
+def test_filters_on_times_and_numbers_are_compiled_with_their_scan(spark, tmp_path):
+    spark.createDataFrame([("20210304", " 7.5"), ("20210304", "7f")], "t string, n string").write.parquet(
+        f"{tmp_path}/raw")
+    rows = spark.read.parquet(f"{tmp_path}/raw").where(parse_compact_time("t") <= "2023-12-31")
+    rows = rows.withColumn("number", to_number("n")).where("number > 0")
+    assert [r.number for r in rows.collect()] == [7.5]
+    assert "*(1) Filter" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_are_computed_once_to_be_numbered(spark):
     computed = spark.sparkContext.accumulator(0)
 
