@@ -203,8 +203,7 @@ def convert(spark: SparkSession, st: SiteTables, base: str) -> DataFrame:
         rows = written.count()
         steps = [(s, st.extract(s).count()) for s in st.made_of[name].extracts]
         if name == "drug_exposure":
-            steps = [(step, d.count()) for step, d in T.drug_exposure_steps(
-                st.src.order_feed, st.person, st.local_edi, prof)]
+            steps = T.drug_exposure_funnel(st.src.order_feed, st.person, st.local_edi, prof)
         write_funnel(spark, base, name, [*steps, ("written", rows)], prof)
         counts[name] = rows
         write_note(spark, note, progress)

@@ -87,8 +87,8 @@ FROM staff GROUP BY JIKJONG ORDER BY rank LIMIT 20"""
 def row_count_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows left after each filter and join of the drug exposure conversion."""
     st = site(spark, root)
-    steps = T.drug_exposure_steps(st.src.order_feed, st.person, st.local_edi, st.profile)
-    rows = [(i + 1, name, df.count()) for i, (name, df) in enumerate(steps)]
+    steps = T.drug_exposure_funnel(st.src.order_feed, st.person, st.local_edi, st.profile)
+    rows = [(i + 1, *step) for i, step in enumerate(steps)]
     return spark.createDataFrame(rows, "step_no int, step string, rows bigint")
 
 
