@@ -7,6 +7,8 @@ procedure) are also written under their ``site``/``cohort`` partition and read b
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ..plans.site import CONVERTED_TABLES, NormalizedTables, SiteTables
 from ..profiles import NORMALIZED, WAREHOUSE, Profile
 from ..sources.sinks import read_note, read_partition, write_note, write_partition
 from . import sqltext as q
-from .common import site, source_dir, sources
+from .common import side_by_side, site, source_dir, sources
 
 COHORT = WAREHOUSE.cohort_prefix
 
@@ -181,8 +183,8 @@ def write_funnel(spark: SparkSession, base: str, table: str, steps: list[tuple[s
 def convert(spark: SparkSession, st: SiteTables, base: str) -> DataFrame:
     """Write every table of ``st`` under ``base`` and return their row counts.
 
-    Tables are written in the order of what they are made of, each under its ``site``/``cohort``
-    partition. Later tables are built from the written form of earlier ones, which keeps plans
+    Tables are written in the order of what they are made of, those that do not depend on each other
+    side by side, each under its ``site``/``cohort`` partition. Later tables are built from the written form of earlier ones, which keeps plans
     shallow and lets a stopped run resume: a note names the finished tables, which are read back,
     and the others are built. A run after a complete one rebuilds everything and replaces only this
     site's and cohort's partitions. Each table's row-count funnel, from its extracts to the written
@@ -192,12 +194,13 @@ def convert(spark: SparkSession, st: SiteTables, base: str) -> DataFrame:
     progress = read_note(spark, note)
     if progress is None or progress["complete"]:
         progress = {"complete": False, "rows": {}, "deliveries": []}
-    counts = progress["rows"]
-    for name in st.in_order():
+    counts, noting = progress["rows"], Lock()
+
+    def write(name: str) -> None:
         path = f"{base}/{name}"
         if name in counts:
             st.use(name, read_partition(spark, path, prof.site, prof.cohort))
-            continue
+            return
         written = write_partition(st.table(name), path, prof.site, prof.cohort)
         st.use(name, written)
         rows = written.count()
@@ -205,8 +208,12 @@ def convert(spark: SparkSession, st: SiteTables, base: str) -> DataFrame:
         if name == "drug_exposure":
             steps = T.drug_exposure_funnel(st.src.order_feed, st.person, st.local_edi, prof)
         write_funnel(spark, base, name, [*steps, ("written", rows)], prof)
-        counts[name] = rows
-        write_note(spark, note, progress)
+        with noting:
+            counts[name] = rows
+            write_note(spark, note, progress)
+
+    for step in st.in_steps():
+        side_by_side(write, step)
     write_note(spark, note, progress | {"complete": True})
     return spark.createDataFrame([(n, counts[n]) for n in CONVERTED_TABLES],
                                  "table_name string, rows bigint")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.lineage import materialize
-from ..plans.site import CONVERTED_TABLES, EVENT_TABLES, IDS, MASTER_TABLES, SiteTables
+from ..plans.site import CONVERTED_TABLES, IDS, MASTER_TABLES, SiteTables
 from ..profiles import WAREHOUSE
 from ..sources.sinks import read_note, read_partition, write_note, write_partition
 from ..sources.tables import MAIN_TIME, SOURCE_COLUMNS, Deliveries, Sources
+from .common import side_by_side
 from .conversion import COHORT, converted_dir, progress_path, write_funnel
 
 
@@ -72,9 +73,12 @@ def refresh_site(spark: SparkSession, root: str, delivery: str, cohort: str = CO
             last = {column: stored(table).agg(F.max(f"{table}_id")).first()[0] or 0
                     for column, table in IDS.items()}
         # Every new row is computed before the first stored table is replaced.
-        fresh = {name: site.stored(name) if name in EVENT_TABLES else site.table(name)
-                 for name in CONVERTED_TABLES if patients is None or name not in MASTER_TABLES}
-        for name, rows in fresh.items():
+        site.events()
+        fresh = {name: site.table(name) for name in CONVERTED_TABLES
+                 if patients is None or name not in MASTER_TABLES}
+
+        def replace(name: str) -> None:
+            rows = fresh[name]
             steps = [("converted again", rows.count())]
             rows = rows.withColumns({c: F.col(c) + n for c, n in last.items() if c in rows.columns})
             if patients is not None:
@@ -83,6 +87,8 @@ def refresh_site(spark: SparkSession, root: str, delivery: str, cohort: str = CO
             write_partition(rows, f"{base}/{name}", profile.site, profile.cohort)
             after[name] = stored(name).count()
             write_funnel(spark, base, name, [*steps, ("written", after[name])], profile)
+
+        side_by_side(replace, fresh)
         progress["deliveries"].append(delivery)
         write_note(spark, note, progress)
     return spark.createDataFrame([(name, before[name], after[name]) for name in CONVERTED_TABLES],

@@ -13,11 +13,9 @@ from ..plans.release import patient_moves, release_table, visit_intervals
 from ..plans.site import CONVERTED_TABLES, SiteTables
 from ..profiles import WAREHOUSE, Profile
 from ..sources.sinks import read_partition, write_partition, write_version
-from .common import source_dir
+from .common import SIDE_BY_SIDE, side_by_side, source_dir
 from .conversion import COHORT, convert, convert_site, converted_dir
 
-SIDE_BY_SIDE = 4  # hospitals or tables worked on at a time
-
 
 def converted_tables(spark: SparkSession, root: str, profile: Profile) -> dict[str, DataFrame]:
     """The tables that a conversion of the extracts under ``root`` has written."""
@@ -67,8 +65,7 @@ def release_site(spark: SparkSession, root: str, cohort: str = COHORT) -> DataFr
     profile = WAREHOUSE.with_cohort(cohort)
     tables, target = converted_tables(spark, root, profile), source_dir(spark, "released", root)
     moves = patient_moves(tables)
-    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-        released = dict(zip(tables, pool.map(
-            lambda name: write_partition(release_table(tables[name], moves), f"{target}/{name}",
-                                         profile.site, profile.cohort), tables)))
+    released = dict(zip(tables, side_by_side(
+        lambda name: write_partition(release_table(tables[name], moves), f"{target}/{name}",
+                                     profile.site, profile.cohort), tables)))
     return visit_intervals(released["visit_occurrence"])

@@ -5,6 +5,7 @@ import pytest
 from cdmspark.jobs import conversion as C
 from cdmspark.jobs import linking as L
 from cdmspark.jobs import vocabulary as V
+from cdmspark.plans.site import CONVERTED_TABLES, EVENT_TABLES, NormalizedTables, SiteTables
 
 from .conftest import SMALL
 
@@ -27,3 +28,13 @@ def test_no_python_or_cartesian(spark, job):
 def test_filters_reach_the_scan(spark):
     plan = _plan(V.unmapped_codes(spark, SMALL))
     assert "PushedFilters: [IsNotNull(ORDTABFG), EqualTo(ORDTABFG,MED)" in plan
+
+
+@pytest.mark.parametrize("tables", [SiteTables, NormalizedTables])
+def test_tables_are_converted_after_those_they_are_made_of(tables):
+    steps, done = list(tables.in_steps()), set()
+    for step in steps:
+        assert all(done.issuperset(tables.made_of[name].tables) for name in step)
+        done.update(step)
+    assert sorted(n for step in steps for n in step) == sorted(CONVERTED_TABLES)
+    assert any(set(EVENT_TABLES) <= set(step) for step in steps)
