@@ -67,6 +67,14 @@ def test_rows_are_computed_once_to_be_numbered(spark):
     assert computed.value == 1000
 
 
+def test_numbered_rows_are_read_without_a_join(spark):
+    rows = assign_dense_ids(spark.range(100).repartition(7), [F.col("id").desc()], "number")
+    assert rows.where("number = 100 - id").count() == 100
+    assert assign_dense_ids(spark.range(0), ["id"], "number").count() == 0
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_missing_values_in_many_columns(spark, tmp_path):
     values = {"NA": None, "NULL": None, "nan": None, "": None, " \t": None, "　": None, None: None,
               "na": "na", " x": " x", "NAN": "NAN", "가": "가", "~": "~", "0012": "0012"}
