@@ -8,7 +8,7 @@ from ..operators.lineage import materialize
 from ..plans.names import used_concepts, with_concept_names
 from ..profiles import WAREHOUSE
 from ..sources.sinks import read_partition, read_written_csv, write_csv
-from .common import source_dir, sources
+from .common import side_by_side, source_dir, sources
 from .conversion import COHORT, convert_site, converted_dir
 
 # What the rows of each exported table are sorted by: patient and start, or the source code.
@@ -39,10 +39,11 @@ def export_site_tables(spark: SparkSession, root: str, cohort: str = COHORT) ->
     tables = {name: read_partition(spark, f"{converted_dir(spark, root)}/{name}", profile.site,
                                    profile.cohort) for name in SORTED_BY}
     names = materialize(used_concepts(tables.values(), sources(spark, root).concepts))
-    counts = []
-    for name, order in SORTED_BY.items():
+
+    def export(name: str) -> tuple[str, int]:
         path = f"{target}/{profile.site}/{profile.cohort}/{name}"
         named = with_concept_names(tables[name], names)
-        write_csv(named, path, order)
-        counts.append((name, read_written_csv(spark, path, named.schema).count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+        write_csv(named, path, SORTED_BY[name])
+        return name, read_written_csv(spark, path, named.schema).count()
+
+    return spark.createDataFrame(side_by_side(export, SORTED_BY), "table_name string, rows bigint")
