@@ -14,7 +14,7 @@ from ..plans.site import EVENT_TABLES
 from ..profiles import WAREHOUSE
 from ..sources.sinks import append_run, read_runs, read_version, write_version
 from . import sqltext as q
-from .common import output_dir, site, source_dir, sources
+from .common import output_dir, side_by_side, site, source_dir, sources
 
 RUN_YEAR = 2024
 HISTORY_SCHEMA = StructType([*Q.RESULT_SCHEMA, StructField("cohort", StringType()),
@@ -339,22 +339,25 @@ def site_quality_report(spark: SparkSession, root: str) -> DataFrame:
     written as its own table under the quality folder.
     """
     sets = {
-        "reconciliation": (reconcile_totals(spark, root), "table_name"),
-        "profile": (profile_columns(spark, root).drop("top"), "column_name"),
-        "rules": (run_quality_rules(spark, root), "rule_id"),
-        "coverage": (feature_coverage(spark, root), "feature"),
+        "reconciliation": (reconcile_totals, "table_name"),
+        "profile": (profile_columns, "column_name"),
+        "rules": (run_quality_rules, "rule_id"),
+        "coverage": (feature_coverage, "feature"),
     }
     base = source_dir(spark, "quality", root)
-    parts = []
-    for name, (df, item) in sets.items():
-        written = write_version(df, f"{base}/{name}")
+
+    def write(name: str) -> DataFrame:
+        job, item = sets[name]
+        written = write_version(job(spark, root).drop("top"), f"{base}/{name}")
         metrics = [c for c in written.columns if c != item]
-        parts.append(written.select(
+        return (written.select(
             F.lit(name).alias("result_set"), F.col(item).alias("item"),
             F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
                                          F.col(m).cast("double").alias("value"))
                                 for m in metrics])).alias("_m"))
             .select("result_set", "item", "_m.metric", "_m.value"))
+
+    parts = side_by_side(write, sets)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
