@@ -25,6 +25,7 @@ def visit_features(spark: SparkSession, root: str) -> DataFrame:
 def concept_usage(spark: SparkSession, root: str) -> DataFrame:
     """Which concepts the converted cohort holds, to judge whether a study is feasible."""
     st = site(spark, root)
+    st.events()  # made side by side, then read
     return R.concept_usage({name: st.table(name) for name in R.USAGE}, st.src.concepts)
 
 

@@ -1,6 +1,7 @@
 """Condition eras, visit features and concept usage, by value on small invented rows."""
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from cdmspark.jobs import conversion, research
 from cdmspark.jobs.vocabulary import mint_unit_concepts
 from cdmspark.operators.dedupe import asc, first_per_key
 from cdmspark.plans import research as R
+from cdmspark.plans.site import EVENT_TABLES, SiteTables
 from cdmspark.sources.tables import read_table
 
 from .conftest import SMALL, rows_of
@@ -93,3 +95,17 @@ def test_business_key_pick_spreads_a_patient(spark):
     assert rows_of(picked) == [("p", 0, 0, "0"), ("p", 1, 4, "4"), ("p", 2, 2, "2")]
     assert "hashpartitioning(patient" in (plan := picked._jdf.queryExecution().toString())
     assert "code" in plan.split("hashpartitioning(patient")[1][:20]
+
+
+def test_tables_of_events_are_made_side_by_side(spark, monkeypatch):
+    all_started = Barrier(len(EVENT_TABLES))
+
+    def table(site, name):
+        if name in EVENT_TABLES and name not in site.__dict__:
+            all_started.wait(60)
+        site.use(name, spark.createDataFrame([], f"{R.USAGE[name][0]} long, {R.USAGE[name][1]} timestamp, "
+                                                 "person_source_value string") if name in R.USAGE else None)
+        return site.__dict__[name]
+
+    monkeypatch.setattr(SiteTables, "table", table)
+    assert research.concept_usage(spark, SMALL).count() == 0
